@@ -43,7 +43,7 @@ def strict_long(c, what: str = "id") -> Column:
 def strict_date(c, what: str = "date") -> Column:
     """``YYYY-MM-DD`` as a date; any other non-NULL text fails the job."""
     c = _col(c)
-    v = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    v = F.try_to_date(c, "yyyy-MM-dd")
     ok = c.rlike(_ISO_DATE) & v.isNotNull()
     return F.when(c.isNull(), F.lit(None).cast("date")).when(ok, v).otherwise(
         F.raise_error(F.concat(F.lit(f"not a {what}: "), c)).cast("date")
@@ -76,7 +76,7 @@ def lenient_double(c) -> Column:
 def lenient_date(c) -> Column:
     """``YYYY-MM-DD`` as a date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd"))).otherwise(
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")).otherwise(
         F.lit(None).cast("date")
     )
 

@@ -70,12 +70,13 @@ def date_dimension(
     return days.select("date_day", *[v.alias(k) for k, v in parts.items()])
 
 
-def listing_facts(listings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def listing_facts(listings: DataFrame, crosswalk: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every staged listing row placed in a neighbourhood and keyed to its property type.
 
     The neighbourhood match is exact (case and white space count); an unmatched
     or NULL name gives ``barrio_id = ''`` so relationship checks catch it. The
-    crosswalk is a fixed 73-row table and is broadcast.
+    crosswalk is a fixed 73-row table and is broadcast. ``extra`` staged
+    columns (such as ``room_type``) can be carried along for later models.
     """
     names = crosswalk.select(
         F.col("airbnb_neighbourhood").alias("_nb"), F.col("barrio_id").alias("_barrio_id")
@@ -84,7 +85,7 @@ def listing_facts(listings: DataFrame, crosswalk: DataFrame) -> DataFrame:
         listings.join(F.broadcast(names), F.col("neighbourhood") == F.col("_nb"), "left")
         .withColumn("barrio_id", F.coalesce(F.col("_barrio_id"), F.lit("")))
         .withColumn("property_type_id", surrogate_key("property_type", "room_type"))
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *extra)
     )
 
 
