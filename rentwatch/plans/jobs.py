@@ -48,11 +48,17 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def verify_grain(df: DataFrame, model: str, keys: list[str]) -> None:
-    """Fail before publishing when a key combination repeats."""
-    failures = check_grain({model: df}, [(model, tuple(keys))]).first()["failures"]
+def verify_grain(df: DataFrame, model: str, keys: list[str]) -> DataFrame:
+    """Checkpoint ``df``, fail if a key combination repeats, else return the checkpoint.
+
+    The check reads the checkpointed rows, so the model is computed once for
+    both the check and the write that follows.
+    """
+    staged = df.checkpoint(eager=True)
+    failures = check_grain({model: staged}, [(model, tuple(keys))]).first()["failures"]
     if failures:
         raise GrainError(f"{model}: {failures} repeated ({', '.join(keys)}) combinations")
+    return staged
 
 
 # --- loads ------------------------------------------------------------------------
@@ -74,8 +80,8 @@ def _load(df: DataFrame, path: str, partition_by: list[str], feed: str) -> DataF
 
 def load_listings(p: Pipeline, ws: Workspace) -> DataFrame:
     """Stage listings, calendar and neighbourhood files; one partition per scrape."""
-    verify_grain(p.listings, "listing_snapshot_load", ["listing_id", "snapshot_date"])
-    a = _load(p.listings, ws.path("listing_snapshot_load"), ["snapshot_date"], "listings")
+    listings = verify_grain(p.listings, "listing_snapshot_load", ["listing_id", "snapshot_date"])
+    a = _load(listings, ws.path("listing_snapshot_load"), ["snapshot_date"], "listings")
     b = _load(p.calendar, ws.path("calendar_snapshot_load"), ["snapshot_date"], "calendar")
     c = _load(
         area_features(p.feeds.area_feature_files),
@@ -139,10 +145,10 @@ def ingest(p: Pipeline, ws: Workspace, only: str | None = None) -> DataFrame:
 
 def publish_facts(p: Pipeline, ws: Workspace) -> DataFrame:
     """Listing facts, partitioned by scrape and sorted for neighbourhood filters."""
-    verify_grain(p.facts, "listing_facts", ["listing_id", "snapshot_date"])
+    facts = verify_grain(p.facts, "listing_facts", ["listing_id", "snapshot_date"])
     path = ws.path("listing_facts")
     replace_partitions(
-        p.facts.repartitionByRange("barrio_id", "snapshot_date", "listing_id"),
+        facts.repartitionByRange("barrio_id", "snapshot_date", "listing_id"),
         path,
         ["snapshot_date"],
     )
@@ -151,9 +157,9 @@ def publish_facts(p: Pipeline, ws: Workspace) -> DataFrame:
 
 def publish_mart(p: Pipeline, ws: Workspace) -> str:
     """The flagship mart written sorted by (barrio_id, quarter_start); returns its path."""
-    verify_grain(p.mart, "barrio_quarter_mart", ["barrio_id", "quarter_start"])
+    mart = verify_grain(p.mart, "barrio_quarter_mart", ["barrio_id", "quarter_start"])
     path = ws.path("barrio_quarter_mart")
-    publish(p.mart, path, sort_by=["barrio_id", "quarter_start"])
+    publish(mart, path, sort_by=["barrio_id", "quarter_start"])
     return path
 
 

@@ -125,7 +125,9 @@ class Pipeline:
 
     @cached_property
     def located(self) -> DataFrame:
-        return RM.registry_located(self.staged_registry, self.crosswalk)
+        """Located register rows, checkpointed: every register model and the
+        licence check read them, and the decode-repair-locate lineage is long."""
+        return RM.registry_located(self.staged_registry, self.crosswalk).checkpoint(eager=True)
 
     @cached_property
     def licences(self) -> DataFrame:
@@ -137,7 +139,8 @@ class Pipeline:
 
     @cached_property
     def as_of(self) -> DataFrame:
-        return RM.registry_as_of(self.facts, self.licences)
+        """One row per scrape date; checkpointed because the licence check joins it twice."""
+        return RM.registry_as_of(self.facts, self.licences).checkpoint(eager=True)
 
     @cached_property
     def district_dwellings(self) -> DataFrame:

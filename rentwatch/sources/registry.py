@@ -306,8 +306,13 @@ def registry_rows(repaired: DataFrame) -> DataFrame:
 
 
 def load_registry(files: DataFrame, market: Market = DEFAULT_MARKET) -> tuple[DataFrame, DataFrame]:
-    """(catalogue, repaired lines) of every landed register file."""
-    lines = decode_files(files)
+    """(catalogue, repaired lines) of every landed register file.
+
+    Decoded lines are read three times (header, modal width, repair), so they
+    are checkpointed once to the session's checkpoint directory: the Python
+    decoding runs once per file and the lineage is cut before the repair.
+    """
+    lines = decode_files(files).checkpoint(eager=True)
     cat = catalogue(lines)
     data = data_lines(lines, cat.select("path", "delimiter", "glued"))
     return cat, repair_lines(data, cat, market)
