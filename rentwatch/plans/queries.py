@@ -422,3 +422,65 @@ def quality_report(spark, folder):
 
 def quarterly_refresh(spark, folder, now: dt.datetime = FRESHNESS_NOW):
     return J.quarterly_refresh(_p(spark, folder), Workspace.fresh(spark), now, raise_on_failure=False)
+
+
+# --- streams --------------------------------------------------------------------------------------
+
+
+def _feed_glob(folder: str, name: str) -> str:
+    """Glob of a feed's landed Parquet files; later files named ``NAME*.parquet`` join the stream."""
+    import os
+
+    return os.path.join(folder, f"{name}*.parquet")
+
+
+def listing_fact_stream(spark, folder):
+    """Runs the fact upsert stream over every listing row available, then returns the table."""
+    from rentwatch.streaming.listing_facts import (
+        STREAM_FACT_COLUMNS,
+        listing_stream,
+        start_listing_fact_stream,
+    )
+
+    p, ws = _p(spark, folder), Workspace.fresh(spark)
+    query = start_listing_fact_stream(
+        listing_stream(spark, _feed_glob(folder, "listing_snapshots")),
+        p.crosswalk,
+        ws.path("stream_listing_facts"),
+        ws.path("stream_listing_quarantine"),
+        ws.path("_checkpoints/listing_facts"),
+    )
+    query.awaitTermination()
+    return read_table(spark, ws.path("stream_listing_facts")).select(*STREAM_FACT_COLUMNS)
+
+
+def price_change_stream(spark, folder):
+    """Runs the price-change stream over every listing row available, then returns the changes."""
+    from rentwatch.streaming.listing_facts import listing_stream, read_changes, start_price_change_stream
+
+    ws = Workspace.fresh(spark)
+    query = start_price_change_stream(
+        listing_stream(spark, _feed_glob(folder, "listing_snapshots")),
+        ws.path("stream_price_state"),
+        ws.path("stream_price_changes"),
+        ws.path("_checkpoints/price_changes"),
+    )
+    query.awaitTermination()
+    return read_changes(spark, ws.path("stream_price_changes"))
+
+
+def registry_file_stream(spark, folder):
+    """Runs the register file stream over every landed file available, then returns the rows."""
+    from rentwatch.streaming.registry_files import file_table_stream, start_registry_file_stream
+
+    ws = Workspace.fresh(spark)
+    query = start_registry_file_stream(
+        file_table_stream(spark, _feed_glob(folder, "registry_files")),
+        ws.path("stream_registry_rows"),
+        ws.path("stream_registry_report"),
+        ws.path("_checkpoints/registry_files"),
+    )
+    query.awaitTermination()
+    return read_table(spark, ws.path("stream_registry_rows")).select(
+        "path", "snapshot_date", *R.REGISTRY_COLUMNS
+    )
