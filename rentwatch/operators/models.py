@@ -128,8 +128,13 @@ def rent_district_quarter(staged_rent: DataFrame) -> DataFrame:
 
 
 def listing_kpis(facts: DataFrame, types: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """Per neighbourhood and quarter: distinct listings, entire-home share, mean price."""
-    rows = facts_with_room_type(facts, types).withColumn(
+    """Per neighbourhood and quarter: distinct listings, entire-home share, mean price.
+
+    When ``facts`` already carries the staged ``room_type`` (the same value the
+    property-type dimension holds for the row's key) the dimension join is skipped.
+    """
+    with_type = facts if "room_type" in facts.columns else facts_with_room_type(facts, types)
+    rows = with_type.withColumn(
         "quarter_start", F.trunc("snapshot_date", "quarter")
     )
     return rows.groupBy("barrio_id", "quarter_start").agg(

@@ -107,7 +107,7 @@ class Pipeline:
 
     @cached_property
     def listing_kpis(self) -> DataFrame:
-        return M.listing_kpis(self.facts, self.property_types, self.market)
+        return M.listing_kpis(self.facts_wide, self.property_types, self.market)
 
     @cached_property
     def spine(self) -> DataFrame:
