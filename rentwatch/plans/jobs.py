@@ -78,10 +78,15 @@ def _load(df: DataFrame, path: str, partition_by: list[str], feed: str) -> DataF
     )
 
 
+def load_listing_table(p: Pipeline, ws: Workspace) -> DataFrame:
+    """Stage listings into one partition per scrape, after verifying the grain."""
+    listings = verify_grain(p.listings, "listing_snapshot_load", ["listing_id", "snapshot_date"])
+    return _load(listings, ws.path("listing_snapshot_load"), ["snapshot_date"], "listings")
+
+
 def load_listings(p: Pipeline, ws: Workspace) -> DataFrame:
     """Stage listings, calendar and neighbourhood files; one partition per scrape."""
-    listings = verify_grain(p.listings, "listing_snapshot_load", ["listing_id", "snapshot_date"])
-    a = _load(listings, ws.path("listing_snapshot_load"), ["snapshot_date"], "listings")
+    a = load_listing_table(p, ws)
     b = _load(p.calendar, ws.path("calendar_snapshot_load"), ["snapshot_date"], "calendar")
     c = _load(
         area_features(p.feeds.area_feature_files),

@@ -43,7 +43,7 @@ def _p(spark: SparkSession, folder: str) -> Pipeline:
 
 def listing_snapshot_load(spark, folder):
     p, ws = _p(spark, folder), Workspace.fresh(spark)
-    J.load_listings(p, ws)
+    J.load_listing_table(p, ws)
     return read_table(spark, ws.path("listing_snapshot_load")).select(*LISTING_COLUMNS)
 
 

@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Upper bound on rows per written file, so no output file grows without limit.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` replacing only the partitions it holds rows for.
 
     Dynamic partition overwrite makes a reload of one snapshot replace that
     snapshot's folder whole and leave every other partition untouched, so a
     rerun over the same input leaves the stored table unchanged.
+
+    There is deliberately no shuffle on the partition column: one snapshot can
+    hold a large share of all rows, and hashing on it would put that share in
+    one task. Each task writes its own rows, sorted by partition so it keeps
+    one open file at a time; ``maxRecordsPerFile`` bounds file size.
     """
     (
-        df.repartition(*partition_by)
-        .sortWithinPartitions(*partition_by)
+        df.sortWithinPartitions(*partition_by)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
