@@ -1,6 +1,6 @@
 WITH raw AS (
     SELECT *,
-           row_number() OVER (PARTITION BY CAST(id AS BIGINT), _snapshot_date ORDER BY _loaded_at DESC) AS rn
+           row_number() OVER (PARTITION BY CAST(id AS BIGINT), _snapshot_date ORDER BY _loaded_at DESC, host_id ASC NULLS FIRST, name ASC NULLS FIRST, host_since ASC NULLS FIRST, neighbourhood_cleansed ASC NULLS FIRST, neighbourhood_group_cleansed ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, property_type ASC NULLS FIRST, room_type ASC NULLS FIRST, accommodates ASC NULLS FIRST, bedrooms ASC NULLS FIRST, beds ASC NULLS FIRST, price ASC NULLS FIRST, minimum_nights ASC NULLS FIRST, maximum_nights ASC NULLS FIRST, availability_30 ASC NULLS FIRST, availability_60 ASC NULLS FIRST, availability_90 ASC NULLS FIRST, availability_365 ASC NULLS FIRST, number_of_reviews ASC NULLS FIRST, first_review ASC NULLS FIRST, last_review ASC NULLS FIRST, review_scores_rating ASC NULLS FIRST, instant_bookable ASC NULLS FIRST, license ASC NULLS FIRST) AS rn
     FROM listing_snapshots
 ), staged AS (
     SELECT CAST(id AS BIGINT) AS listing_id,

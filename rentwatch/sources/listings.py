@@ -27,6 +27,15 @@ LISTING_COLUMNS = (
     "instant_bookable", "license", "loaded_at",
 )
 
+# Raw columns that order rows of one listing and scrape loaded at the same instant.
+TIE_BREAK_COLUMNS = (
+    "host_id", "name", "host_since", "neighbourhood_cleansed", "neighbourhood_group_cleansed",
+    "latitude", "longitude", "property_type", "room_type", "accommodates", "bedrooms", "beds",
+    "price", "minimum_nights", "maximum_nights", "availability_30", "availability_60",
+    "availability_90", "availability_365", "number_of_reviews", "first_review", "last_review",
+    "review_scores_rating", "instant_bookable", "license",
+)
+
 _INT_COLUMNS = (
     "accommodates", "bedrooms", "beds", "minimum_nights", "maximum_nights",
     "availability_30", "availability_60", "availability_90", "availability_365",
@@ -67,11 +76,20 @@ def stage_listings(raw: DataFrame) -> DataFrame:
     """Typed listings, one row per (listing_id, snapshot_date).
 
     Where a scrape was loaded twice, the row with the latest ``_loaded_at`` is
-    kept. ``id`` is a strict integer (bad text fails the job); other casts are
-    lenient. Only the columns used downstream are read from the wide scrape.
+    kept; the window runs on the raw rows, before any other cast. ``id`` is a
+    strict integer (bad text fails the job); other casts are lenient. Only the
+    columns used downstream are read from the wide scrape.
     """
+    # Keep the latest load of each (listing, scrape); rows loaded at the same
+    # instant are ordered by their raw text so the choice is reproducible.
+    keyed = raw.withColumn("_listing_id", strict_long(F.col("id"), "listing id"))
+    order = [F.col("_loaded_at").desc()] + [
+        _raw(raw, c).asc_nulls_first() for c in TIE_BREAK_COLUMNS
+    ]
+    latest = Window.partitionBy("_listing_id", "_snapshot_date").orderBy(*order)
+    raw = keyed.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
     typed = raw.select(
-        strict_long(F.col("id"), "listing id").alias("listing_id"),
+        F.col("_listing_id").alias("listing_id"),
         F.col("_snapshot_date").alias("snapshot_date"),
         lenient_int(_raw(raw, "host_id"), "bigint").alias("host_id"),
         _raw(raw, "name").alias("name"),
@@ -92,12 +110,7 @@ def stage_listings(raw: DataFrame) -> DataFrame:
         _raw(raw, "license").alias("license"),
         F.col("_loaded_at").alias("loaded_at"),
     )
-    latest = Window.partitionBy("listing_id", "snapshot_date").orderBy(F.col("loaded_at").desc())
-    return (
-        typed.withColumn("_rn", F.row_number().over(latest))
-        .where(F.col("_rn") == 1)
-        .select(*LISTING_COLUMNS)
-    )
+    return typed.select(*LISTING_COLUMNS)
 
 
 def stage_calendar(raw: DataFrame) -> DataFrame:
