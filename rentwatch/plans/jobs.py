@@ -9,6 +9,7 @@ as it was.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,34 +182,42 @@ def barrio_series(spark: SparkSession, mart_path: str, barrio_id: str) -> DataFr
     )
 
 
-def incremental_facts(p: Pipeline, ws: Workspace, full_refresh: bool = False) -> DataFrame:
+def incremental_facts(facts: DataFrame, path: str, full_refresh: bool = False) -> DataFrame:
     """Add only scrapes newer than the stored maximum; explicit full refresh rebuilds.
 
-    Late scrapes dated on or before the stored maximum are not loaded; they are
-    listed in ``late`` of the returned report so an operator can run a full
-    refresh. Each new scrape is its own partition, so a run stopped midway and
-    restarted rewrites the same partitions and ends in the same table.
+    ``facts`` are the listing facts built from the current input and ``path``
+    the stored fact table. The high-water mark is read from the stored table.
+    Late scrapes dated on or before it are not loaded; a warning names them so
+    an operator can run a full refresh. Each new scrape is its own partition,
+    so a run stopped midway and restarted rewrites the same partitions and ends
+    in the same table; a rerun over unchanged input writes nothing.
     """
-    path = ws.path("listing_facts")
-    facts = p.facts
-    if full_refresh or not _path_exists(p.spark, path):
+    spark = facts.sparkSession
+    if full_refresh or not _path_exists(spark, path):
         replace_partitions(facts, path, ["snapshot_date"])
-        return read_table(p.spark, path).select(*M.FACT_COLUMNS)
-    stored = read_table(p.spark, path)
+        return read_table(spark, path).select(*M.FACT_COLUMNS)
+    late = [r.snapshot_date for r in late_scrapes(facts, path).collect()]
+    if late:
+        warnings.warn(
+            f"scrapes {', '.join(map(str, late))} are not newer than the stored facts and were "
+            "not loaded; run with full_refresh=True to take them in",
+            stacklevel=2,
+        )
+    stored = read_table(spark, path)
     mark = stored.agg(F.max("snapshot_date").alias("_mark"))
     new_rows = facts.join(F.broadcast(mark), F.col("snapshot_date") > F.col("_mark")).drop("_mark")
     if new_rows.limit(1).count():
         replace_partitions(new_rows, path, ["snapshot_date"])
-    return read_table(p.spark, path).select(*M.FACT_COLUMNS)
+    return read_table(spark, path).select(*M.FACT_COLUMNS)
 
 
-def late_scrapes(p: Pipeline, ws: Workspace) -> DataFrame:
-    """Scrape dates in the input not stored in the fact table and not newer than its maximum."""
-    stored = read_table(p.spark, ws.path("listing_facts"))
+def late_scrapes(facts: DataFrame, path: str) -> DataFrame:
+    """Scrape dates of ``facts`` missing from the stored table and not newer than its maximum."""
+    stored = read_table(facts.sparkSession, path)
     mark = stored.agg(F.max("snapshot_date").alias("_mark"))
     have = stored.select("snapshot_date").distinct()
     return (
-        p.facts.select("snapshot_date").distinct()
+        facts.select("snapshot_date").distinct()
         .join(have, "snapshot_date", "left_anti")
         .join(F.broadcast(mark), F.col("snapshot_date") <= F.col("_mark"))
         .select("snapshot_date")

@@ -93,8 +93,10 @@ def dwelling_count_load(spark, folder):
 
 
 def area_feature_load(spark, folder):
-    p = _p(spark, folder)
-    return area_features(p.feeds.area_feature_files)
+    p, ws = _p(spark, folder), Workspace.fresh(spark)
+    feats = area_features(p.feeds.area_feature_files)
+    J._load(feats, ws.path("area_feature_load"), ["snapshot_date"], "neighbourhoods")
+    return read_table(spark, ws.path("area_feature_load")).select(*feats.columns)
 
 
 def ingest_entry(spark, folder, only: str | None = None):
@@ -151,8 +153,9 @@ def listing_facts(spark, folder):
 def listing_facts_incremental(spark, folder, full_refresh: bool = False):
     """Runs the incremental load twice over the same input: the second run is a no-op."""
     p, ws = _p(spark, folder), Workspace.fresh(spark)
-    J.incremental_facts(p, ws, full_refresh=full_refresh)
-    return J.incremental_facts(p, ws, full_refresh=False)
+    path = ws.path("listing_facts")
+    J.incremental_facts(p.facts, path, full_refresh=full_refresh)
+    return J.incremental_facts(p.facts, path, full_refresh=False)
 
 
 def listing_kpis(spark, folder):

@@ -187,3 +187,26 @@ def test_mapping_coverage_threshold(spark):
     assert Q.mapping_coverage(one, cw).count() == 0
     r = Q.mapping_coverage(two, cw).first()
     assert (r.unmapped, r.total) == (2, 100)
+
+
+def test_incremental_facts_adds_only_newer_scrapes(spark, sf0001):
+    import os
+    import tempfile
+    import warnings
+
+    from rentwatch.plans.jobs import incremental_facts
+    from rentwatch.plans.pipeline import Pipeline
+
+    facts = Pipeline(spark, sf0001).facts
+    path = os.path.join(tempfile.mkdtemp(prefix="incr-", dir="/tmp"), "facts")
+    first = incremental_facts(facts.where(F.col("snapshot_date").isin(D1, D3)), path)
+    assert {r[0] for r in first.select("snapshot_date").distinct().collect()} == {D1, D3}
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        after = incremental_facts(facts, path)
+    assert any("2025-12-14" in str(w.message) for w in caught)
+    assert {r[0] for r in after.select("snapshot_date").distinct().collect()} == {D1, D3, D4}
+    again = incremental_facts(facts, path)
+    assert again.count() == after.count()
+    full = incremental_facts(facts, path, full_refresh=True)
+    assert full.count() == facts.count()
