@@ -22,7 +22,7 @@ from rentwatch.sources import dwellings as D
 from rentwatch.sources import listings as S
 from rentwatch.sources import registry as R
 from rentwatch.sources import rent as RC
-from rentwatch.sources.tables import Feeds
+from rentwatch.sources.tables import Feeds, checkpoint_root
 
 
 class Pipeline:
@@ -33,6 +33,8 @@ class Pipeline:
         self.folder = folder
         self.market = market
         self.feeds = Feeds(spark, folder)
+        # Shared results are checkpointed; make sure the session names a folder.
+        checkpoint_root(spark)
 
     # --- staging ---------------------------------------------------------------
 

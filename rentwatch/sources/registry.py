@@ -78,8 +78,12 @@ def decode_files(files: DataFrame) -> DataFrame:
     a BOM), else Latin-1. ``line_no`` counts non-blank lines from 0 (the header).
     Files are spread one per row over tasks before decoding.
     """
-    return files.select("path", "modification_time", "content").mapInPandas(
-        _decode_batches, _LINES_SCHEMA
+    # Hash-partition by path so files spread over tasks however the input
+    # table was laid out (a single row group would otherwise be one task).
+    return (
+        files.select("path", "modification_time", "content")
+        .repartition("path")
+        .mapInPandas(_decode_batches, _LINES_SCHEMA)
     )
 
 
