@@ -14,6 +14,28 @@ _FEATURES_SCHEMA = (
 )
 
 
+# Statistics-office workbook month abbreviations (Spanish) and their months.
+WORKBOOK_MONTHS = {"FEB": 2, "MAY": 5, "AGO": 8, "NOV": 11}
+
+
+def workbook_period(file_name) -> F.Column:
+    """Period start of a dwelling-count file: ``..._AGO2020.xlsx`` gives 2020-08-01.
+
+    A file whose base name starts with a ``YYYY-MM-DD`` date (extracted rows
+    saved as CSV) takes that date. Anything else gives NULL.
+    """
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    name = F.element_at(F.split(c, "/"), -1)
+    mon = F.regexp_extract(name, r"_([A-Z]{3})(\d{4})\.xlsx$", 1)
+    year = F.regexp_extract(name, r"_([A-Z]{3})(\d{4})\.xlsx$", 2)
+    month = F.element_at(F.create_map(*[F.lit(x) for kv in WORKBOOK_MONTHS.items() for x in kv]), mon)
+    prefix = F.regexp_extract(name, r"^(\d{4}-\d{2}-\d{2})", 1)
+    return F.coalesce(
+        F.when(month.isNotNull(), F.make_date(year.try_cast("int"), month, F.lit(1))),
+        F.when(prefix != "", F.try_to_date(prefix, "yyyy-MM-dd")),
+    )
+
+
 def stage_dwellings(raw: DataFrame) -> DataFrame:
     """One typed row per census district and period; note and blank rows skipped.
 

@@ -50,14 +50,16 @@ def read_csv_snapshots(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     column missing from one scrape reads as NULL there. Blank cells stay ``''``
     (only a missing column is NULL), as the staging casts expect.
     """
+    # The CSV reader yields NULL for an empty unquoted cell; every column of a
+    # file exists in that file, so its NULLs are blank cells and become ''
+    # before the union (where only absent columns stay NULL).
     frames = [
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
-        .option("emptyValue", "")
-        .option("nullValue", "\u0000")
         .csv(p)
+        .fillna("")
         for p in paths
     ]
     return merge_drifting_schemas(frames)

@@ -32,6 +32,19 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def read_reference_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A small reference CSV (crosswalk, extracted rows, geometry tables) with a header.
+
+    Header names are lower-cased; codes are declared as strings in ``schema``
+    so leading zeros survive.
+    """
+    df = spark.read.option("header", True).csv(path)
+    df = df.toDF(*[c.lower() for c in df.columns])
+    cols = [f.split()[0] for f in schema.split(",")]
+    types = [f.split()[1] for f in schema.split(",")]
+    return df.select(*[df[c].cast(t).alias(c) for c, t in zip(cols, types)])
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The raw feeds of one market, read lazily from a folder."""

@@ -119,3 +119,35 @@ def test_later_loaded_file_wins(spark):
     newer = dict(GOOD, values=[{"dim0": "t_Trimestre_2024-01-01T00:00:00Z", "dim1": "b1", "value": 20}])
     df = cubes_df(spark, [cube("a", GOOD), cube("a2", newer, loaded=dt.datetime(2026, 4, 2, 9))])
     assert [r.value for r in RC.flatten_cubes(df).collect()] == ["20"]
+
+
+def test_csv_scrapes_keep_blanks_and_drifting_columns(spark):
+    import os
+    import tempfile
+
+    from rentwatch.sources.listings import read_csv_snapshots, stage_listings
+
+    d = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    a, b = os.path.join(d, "a.csv"), os.path.join(d, "b.csv")
+    # Made-up scrape files: the second lacks the licence column.
+    with open(a, "w") as f:
+        f.write('id,name,license,price,_snapshot_date,_loaded_at\n1,,HUTB-1,$10.00,2025-09-14,2025-09-15 00:00:00\n'
+                '2,"two\nlines","",,2025-09-14,2025-09-15 00:00:00\n')
+    with open(b, "w") as f:
+        f.write('id,name,price,_snapshot_date,_loaded_at\n1,x,"$1,234.00",2025-12-14,2025-12-15 00:00:00\n')
+    raw = read_csv_snapshots(spark, [a, b]).withColumn("_snapshot_date", F.col("_snapshot_date").cast("date")) \
+        .withColumn("_loaded_at", F.col("_loaded_at").cast("timestamp"))
+    got = {(r.listing_id, str(r.snapshot_date)): (r.name, r.license, r.price) for r in stage_listings(raw).collect()}
+    assert got[(1, "2025-09-14")][:2] == ("", "HUTB-1")
+    assert got[(2, "2025-09-14")] == ("two\nlines", "", None)
+    assert got[(1, "2025-12-14")][1] is None
+
+
+def test_workbook_period(spark):
+    from rentwatch.sources.dwellings import workbook_period
+
+    df = spark.createDataFrame([("ine/exp_viv_turistica_AGO2020.xlsx",), ("x_tabla5_NOV2025.xlsx",),
+                                ("2026-05-21_rows.csv",), ("other.xlsx",)], "f string")
+    assert [r[0] for r in df.select(workbook_period("f")).collect()] == [
+        dt.date(2020, 8, 1), dt.date(2025, 11, 1), dt.date(2026, 5, 21), None,
+    ]
