@@ -317,7 +317,8 @@ def load_registry(files: DataFrame, market: Market = DEFAULT_MARKET) -> tuple[Da
     decoding runs once per file and the lineage is cut before the repair.
     """
     lines = decode_files(files).checkpoint(eager=True)
-    cat = catalogue(lines)
+    # One row per file, read by the data-line split and by the repair.
+    cat = catalogue(lines).checkpoint(eager=True)
     data = data_lines(lines, cat.select("path", "delimiter", "glued"))
     return cat, repair_lines(data, cat, market)
 
