@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import FRESHNESS_LIMITS, LICENSE_TYPES, ROOM_TYPES
 
-RESULT_SCHEMA = "model string, columns array<string>, failures bigint"
-
 # Columns declared never NULL, per model.
 NOT_NULL = (
     ("listing_snapshot_load", "listing_id"),

@@ -303,6 +303,7 @@ def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_fai
     Returns the freshness table; the quality report is written beside the models.
     """
     ingest(p, ws)
+    p = Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws)
     publish_facts(p, ws)
     publish_mart(p, ws)
     publish(p.licence_check, ws.path("listing_licence_check"), sort_by=["snapshot_date", "listing_id"])

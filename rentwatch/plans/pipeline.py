@@ -36,6 +36,24 @@ class Pipeline:
         # Shared results are checkpointed; make sure the session names a folder.
         checkpoint_root(spark)
 
+    def use_stored_staging(self, root) -> "Pipeline":
+        """Read staged feeds from tables a load already wrote, instead of re-parsing raw feeds.
+
+        ``root`` is a workspace holding ``listing_snapshot_load``,
+        ``calendar_snapshot_load``, ``rent_cube_load``, ``registry_file_load``
+        and ``dwelling_count_load``. Every model built afterwards starts from
+        those columnar tables, so each raw feed is parsed once per run.
+        """
+        read = self.spark.read.parquet
+        self.__dict__["listings"] = read(root.path("listing_snapshot_load")).select(*S.LISTING_COLUMNS)
+        self.__dict__["calendar"] = read(root.path("calendar_snapshot_load"))
+        self.__dict__["rent_rows"] = read(root.path("rent_cube_load"))
+        self.__dict__["registry_rows"] = read(root.path("registry_file_load"))
+        self.__dict__["staged_dwellings"] = read(root.path("dwelling_count_load")).withColumnRenamed(
+            "snapshot_date", "periodo"
+        )
+        return self
+
     # --- staging ---------------------------------------------------------------
 
     @cached_property
