@@ -61,13 +61,17 @@ class Feeds:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored tables: the session's ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder is
-    created and registered as the checkpoint directory.
+    When a local session names none, a fresh local folder is created and
+    registered as the checkpoint directory. A cluster session must name a
+    shared folder: executors may be lost, and a folder on one machine would
+    not survive that.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="rentwatch-")
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -210,3 +210,22 @@ def test_incremental_facts_adds_only_newer_scrapes(spark, sf0001):
     assert again.count() == after.count()
     full = incremental_facts(facts, path, full_refresh=True)
     assert full.count() == facts.count()
+
+
+def test_history_store_refuses_older_scrape_and_keeps_versions(spark, sf0001):
+    from rentwatch.operators.history import StaleSnapshotError
+    from rentwatch.plans.jobs import HistoryStore, apply_history, replay_history
+    from rentwatch.plans.pipeline import Pipeline
+    from rentwatch.sources.tables import Workspace
+
+    listings = Pipeline(spark, sf0001).listings
+    store = HistoryStore(Workspace.fresh(spark))
+    replay_history(listings.where(F.col("snapshot_date") <= D3), store)
+    applied = apply_history(listings, store, D4)
+    full = replay_history(listings, HistoryStore(Workspace.fresh(spark)))
+    assert versions(applied) == versions(full)
+    again = apply_history(listings, store, D4)
+    assert versions(again) == versions(applied)
+    with pytest.raises(StaleSnapshotError, match="full history replay"):
+        apply_history(listings, store, D2)
+    assert store.current(spark)[0] == 3
