@@ -149,7 +149,7 @@ def write_area_collections(features: DataFrame, layer_col: str, path: str) -> No
             F.lit("]}"),
         ).alias("value")
     )
-    text.coalesce(1).write.mode("overwrite").partitionBy(layer_col).text(path)
+    text.coalesce(1).write.mode("errorifexists").partitionBy(layer_col).text(path)
 
 
 def write_feature_sequence(features: DataFrame, layer_col: str, path: str) -> None:
@@ -160,5 +160,5 @@ def write_feature_sequence(features: DataFrame, layer_col: str, path: str) -> No
     layer as one feature per line (the GeoJSON text sequence layout).
     """
     features.select(layer_col, F.col("feature").alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy(layer_col).text(path)

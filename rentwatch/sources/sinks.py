@@ -40,7 +40,7 @@ def publish(
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write a model as a fully rebuilt table, range-partitioned and sorted on ``sort_by``.
+    """Write a model as a new table, range-partitioned and sorted on ``sort_by``.
 
     Sorting on write clusters rows by the usual filter columns so Parquet
     min/max statistics skip row groups at read time.
@@ -48,7 +48,9 @@ def publish(
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
+    # A published table always goes to a folder of its own that does not exist
+    # yet (a fresh run folder or a new history version), so nothing is replaced.
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

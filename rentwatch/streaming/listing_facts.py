@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentwatch.operators.history import price_changes
 from rentwatch.sources.listings import stage_listings
 from rentwatch.sources.sinks import read_table, replace_partitions
-from rentwatch.streaming.upsert import latest_per_key, upsert_partitions
+from rentwatch.streaming.upsert import latest_per_key, table_exists, upsert_partitions
 
 STREAM_FACT_COLUMNS = (
     "listing_id", "snapshot_date", "barrio_id", "host_id", "price", "room_type",
@@ -64,7 +64,11 @@ def start_listing_fact_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_quarantine(batch)
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        # One folder per batch; a batch replayed after a restart finds its
+        # quarantine already written and leaves it as it is.
+        target = f"{quarantine}/batch_id={batch_id}"
+        if not table_exists(batch.sparkSession, target):
+            bad.write.parquet(target)
         upsert_partitions(
             _facts_batch(good, crosswalk),
             table,

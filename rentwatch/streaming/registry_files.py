@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.sources import registry as R
-from rentwatch.sources.sinks import publish, read_table, replace_partitions
+from rentwatch.sources.sinks import read_table, replace_partitions
 from rentwatch.streaming.upsert import table_exists
 
 
@@ -41,7 +41,7 @@ def start_registry_file_stream(
     Each file's header is repaired from its own lines only. The stored table is
     partitioned by snapshot date; a file arriving again under the same path
     replaces its earlier rows. The per-file loaded/repaired/dropped counts are
-    kept in ``report_table`` (one row per path, small). Progress is
+    kept in ``report_table``, one folder per batch (see :func:`read_report`). Progress is
     checkpointed, so after a restart no file is loaded twice or skipped.
     """
 
@@ -63,11 +63,18 @@ def start_registry_file_stream(
             )
             rows = kept.unionByName(rows).checkpoint(eager=True)
         replace_partitions(rows, table, ["snapshot_date"])
-        if table_exists(spark, report_table):
-            old = read_table(spark, report_table).join(F.broadcast(paths), "path", "left_anti")
-            report = old.unionByName(report).checkpoint(eager=True)
-        publish(report, report_table)
+        # Counts go to one folder per batch; read_report keeps each path's latest.
+        target = f"{report_table}/batch_id={batch_id}"
+        if not table_exists(spark, target):
+            report.write.parquet(target)
 
     writer = files.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
+
+
+def read_report(spark: SparkSession, report_table: str) -> DataFrame:
+    """Per-file counts, each path taken from the latest batch that loaded it."""
+    rows = read_table(spark, report_table)
+    latest = rows.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["path", "batch_id"]).select("path", "loaded", "repaired", "dropped")

@@ -72,4 +72,6 @@ def test_registry_stream_matches_batch_and_replaces_relanded_files(spark, sf0001
     cols = p.registry_rows.columns
     got = spark.read.parquet(f"{run}/rows").select(*cols)
     assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(p.registry_rows))
-    assert spark.read.parquet(f"{run}/report").count() == len(paths)
+    from rentwatch.streaming.registry_files import read_report
+
+    assert read_report(spark, f"{run}/report").count() == len(paths)
