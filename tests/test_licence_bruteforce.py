@@ -60,6 +60,40 @@ def haversine(lon1, lat1, lon2, lat2):
     return 2 * 6_371_008.8 * math.asin(math.sqrt(min(1.0, h)))
 
 
+def expected_register(folder):
+    """Staged register rows with their neighbourhood, as plain dicts."""
+    cw = pq.read_table(os.path.join(folder, "area_crosswalk.parquet")).to_pylist()
+    by_code = {c["codi_barri"]: c["barrio_id"] for c in cw}
+    keys = [(key(c["nom_barri_oficial"], False), c["barrio_id"]) for c in cw]
+    staged = []
+    for f in pq.read_table(os.path.join(folder, "registry_files.parquet")).to_pylist():
+        rows, _ = load(f["path"], f["modification_time"], f["content"])
+        for r in rows:
+            c = dict(zip(["path", "snapshot_date", *Q.R.REGISTRY_COLUMNS], r))
+            if not c["N_EXPEDIENT"]:
+                continue
+            lic = c["NUMERO_REGISTRE_GENERALITAT"]
+            m = re.fullmatch(r"HUTB-?([0-9]+)", lic) if lic is not None else None
+            staged.append({
+                "expediente": c["N_EXPEDIENT"],
+                "snapshot_date": c["snapshot_date"],
+                "hutb_num": uint(m.group(1), 4294967295) if m else None,
+                "codi_barri": uint(c["CODI_BARRI"], 255),
+                "nom_barri": c["NOM_BARRI"] or None,
+                "plazas": uint(c["NUMERO_PLACES"], 65535),
+            })
+    names = {}
+    for s in staged:
+        n = s["nom_barri"]
+        if n is not None and n not in names:
+            pat = re.compile(key(n, True))
+            hits = [b for k, b in keys if pat.fullmatch(k)]
+            names[n] = min(hits) if hits else None
+    for s in staged:
+        s["barrio_id"] = by_code.get(s["codi_barri"]) or names.get(s["nom_barri"])
+    return staged
+
+
 def expected_check(folder):
     cw = pq.read_table(os.path.join(folder, "area_crosswalk.parquet")).to_pylist()
     by_code = {c["codi_barri"]: c["barrio_id"] for c in cw}
@@ -151,6 +185,8 @@ def expected_check(folder):
         else:
             cat = "Corta estancia sin licencia turística"
         out[(f["listing_id"], f["snapshot_date"])] = {
+            "barrio_id": f["barrio_id"], "host_id": f["host_id"], "room_type": f["room_type"],
+            "longitude": f["longitude"], "latitude": f["latitude"],
             "license_type": t, "hutb_num": n, "registry_snapshot": rs, "hutb_en_registro": en,
             "hutb_mismo_barrio": same, "hutb_distancia_m": dist,
             "hutb_plazas_registro": r["plazas"] if r else None,
