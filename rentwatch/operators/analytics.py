@@ -601,3 +601,41 @@ def listing_detail(
             "anuncios_host", "categoria",
         )
     )
+
+
+# --- availability ----------------------------------------------------------------
+
+
+def listing_availability(calendar: DataFrame, facts: DataFrame, horizons=(30, 90, 365)) -> DataFrame:
+    """Share of calendar days open for booking per neighbourhood and scrape.
+
+    For each horizon h, ``pct_disponible_h`` is 100 x available calendar rows /
+    calendar rows dated within h days from the scrape, over the scrape's
+    listings in the neighbourhood; ``anuncios`` counts listings with calendar
+    rows. A listing exporting one row per unit and day counts every unit.
+
+    The calendar is first reduced to one row per (listing, scrape) with
+    map-side partial aggregation, so a listing holding a large share of all
+    calendar rows never reaches the join as more than a few rows; the join to
+    the facts then meets one row per listing and scrape.
+    """
+    days = F.datediff(F.col("calendar_date"), F.col("snapshot_date"))
+    per_listing = calendar.groupBy("listing_id", "snapshot_date").agg(
+        *[
+            agg
+            for h in horizons
+            for agg in (
+                F.count_if((days >= 0) & (days < h)).alias(f"_n{h}"),
+                F.count_if((days >= 0) & (days < h) & F.col("is_available")).alias(f"_a{h}"),
+            )
+        ]
+    )
+    placed = per_listing.join(facts.select("listing_id", "snapshot_date", "barrio_id"),
+                              ["listing_id", "snapshot_date"])
+    return placed.groupBy("barrio_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("anuncios"),
+        *[
+            F.try_divide(100.0 * F.sum(f"_a{h}"), F.sum(f"_n{h}").cast("double")).alias(f"pct_disponible_{h}")
+            for h in horizons
+        ],
+    )

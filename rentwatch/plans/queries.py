@@ -486,3 +486,9 @@ def registry_file_stream(spark, folder):
     return read_table(spark, ws.path("stream_registry_rows")).select(
         "path", "snapshot_date", *R.REGISTRY_COLUMNS
     )
+
+
+def listing_availability(spark, folder):
+    """Share of calendar days open for booking per neighbourhood and scrape (30/90/365 days)."""
+    p = _p(spark, folder)
+    return A.listing_availability(p.calendar, p.facts)
