@@ -75,3 +75,36 @@ def test_registry_stream_matches_batch_and_replaces_relanded_files(spark, sf0001
     from rentwatch.streaming.registry_files import read_report
 
     assert read_report(spark, f"{run}/report").count() == len(paths)
+
+
+def test_fact_stream_restart_resumes_from_checkpoint(spark, sf0001):
+    p = Pipeline(spark, sf0001)
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    staging = os.path.join(run, "staging")
+    landing = os.path.join(run, "landing")
+    os.makedirs(staging)
+    os.makedirs(landing)
+    land_by_date(spark, p.feeds.listing_snapshots, staging, newest_first=False)
+    files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    src = os.path.join(landing, "listing_snapshots_*.parquet")
+
+    def run_once():
+        q = start_listing_fact_stream(listing_stream(spark, src), p.crosswalk, f"{run}/facts",
+                                      f"{run}/quarantine", f"{run}/ck")
+        q.awaitTermination()
+        return q
+
+    for f in files[:2]:
+        os.link(os.path.join(staging, f), os.path.join(landing, f))
+    run_once()
+    first = spark.read.parquet(f"{run}/facts").select("snapshot_date").distinct().count()
+    assert first == 2
+    for f in files[2:]:
+        os.link(os.path.join(staging, f), os.path.join(landing, f))
+    q = run_once()
+    # The restarted query picks up at the next batch and reads only the new files.
+    assert sorted({b["batchId"] for b in q.recentProgress}) == [2, 3]
+    got = spark.read.parquet(f"{run}/facts").select(*STREAM_FACT_COLUMNS)
+    want = p.facts.join(p.listings.select("listing_id", "snapshot_date", "room_type", "loaded_at"),
+                        ["listing_id", "snapshot_date"]).select(*STREAM_FACT_COLUMNS)
+    assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(want))
