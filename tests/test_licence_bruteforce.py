@@ -205,6 +205,9 @@ def test_licence_check_and_categories(spark, sf001):
     for k, w in want.items():
         g = check[k]
         for col, v in w.items():
+            if col in ("longitude", "latitude"):
+                # Carried for the map checks only; the licence check has no coordinates.
+                continue
             if col == "categoria":
                 assert cats[k] == v, (k, cats[k], v)
             elif col == "hutb_distancia_m" and v is not None:
