@@ -25,6 +25,7 @@ from rentwatch.config import (
     Market,
 )
 from rentwatch.functions import great_circle_m, growth_pct
+from rentwatch.operators.joins import broadcast_if_small
 
 SCORECARD_MEASURES = (
     "anuncios",
@@ -265,7 +266,7 @@ def barrio_scorecard(
     lic = F.coalesce(F.col("_lic"), F.lit(0).cast("bigint"))
     return (
         agg.where(F.col("anuncios") >= min_listings)
-        .join(F.broadcast(labels), "barrio_id", "left")
+        .join(broadcast_if_small(labels), "barrio_id", "left")
         .join(rent, "barrio_id", "left")
         .join(reg, "barrio_id", "left")
         .select(
@@ -334,7 +335,7 @@ def district_scorecard(
     """Ten measures per district from listings, rent, register and dwelling counts."""
     t0, t1, t2 = market.growth_anchors
     districts = geo.select("distrito_id", F.col("distrito_label").alias("distrito")).distinct()
-    barrio_to_district = geo.select("barrio_id", "distrito_id")
+    barrio_to_district = broadcast_if_small(geo.select("barrio_id", "distrito_id"))
 
     def at(col: str, when_col: str, d) -> F.Column:
         return F.max(F.when(F.col(when_col) == _date(d), F.col(col)))
@@ -346,7 +347,7 @@ def district_scorecard(
     )
     listings = (
         categories.where(F.col("snapshot_date") == _date(market.scorecard_listings_at))
-        .join(F.broadcast(barrio_to_district), "barrio_id")
+        .join(barrio_to_district, "barrio_id")
         .groupBy("distrito_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -356,7 +357,7 @@ def district_scorecard(
     )
     reg = (
         reg_barrio.where(F.col("snapshot_date") == _date(market.scorecard_registry_at))
-        .join(F.broadcast(barrio_to_district), "barrio_id")
+        .join(barrio_to_district, "barrio_id")
         .groupBy("distrito_id")
         .agg(F.sum("expedientes").alias("_reg"))
     )
@@ -416,7 +417,7 @@ def rent_growth_before_after(
 
     per_barrio = (
         anchors(rows, ["barrio_id"], "rent_price_per_m2")
-        .join(F.broadcast(geo.select("barrio_id", "barrio_label")), "barrio_id", "left")
+        .join(broadcast_if_small(geo.select("barrio_id", "barrio_label")), "barrio_id", "left")
         .select(F.lit("barrio").alias("scope"), "barrio_id", "barrio_label", *measures())
         .where(
             F.col("eur_m2").isNotNull()
@@ -523,7 +524,7 @@ def rent_quantile_classes(
     q = _date(quarter)
     barris = (
         rent_q.where(F.col("quarter_start") == q)
-        .join(F.broadcast(crosswalk), "barrio_id")
+        .join(broadcast_if_small(crosswalk), "barrio_id")
         .select(
             F.lit("barri").alias("nivel"),
             F.col("codi_barri").cast("string").alias("codi"),
@@ -535,7 +536,7 @@ def rent_quantile_classes(
     districts = crosswalk.select("distrito_id", "codi_districte", "distrito_label").distinct()
     dists = (
         rent_dq.where(F.col("quarter_start") == q)
-        .join(F.broadcast(districts), "distrito_id")
+        .join(broadcast_if_small(districts), "distrito_id")
         .select(
             F.lit("districte").alias("nivel"),
             F.col("codi_districte").cast("string").alias("codi"),
@@ -590,7 +591,7 @@ def listing_detail(
     labels = geo.select("barrio_id", "barrio_label")
     return (
         rows.join(names, "listing_id", "left")
-        .join(F.broadcast(labels), "barrio_id", "left")
+        .join(broadcast_if_small(labels), "barrio_id", "left")
         .join(cats, "listing_id", "left")
         .join(hosts, "host_id", "left")
         .select(

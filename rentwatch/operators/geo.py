@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions import format_measure, html_escape
+from rentwatch.operators.joins import broadcast_if_small
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
@@ -61,7 +62,7 @@ def choropleth_features(geometries: DataFrame, classes: DataFrame) -> DataFrame:
     )
     code = F.col("codi").try_cast("int").cast("string")
     joined = geometries.join(
-        F.broadcast(rent),
+        broadcast_if_small(rent),
         (F.col("tipus") == F.col("_nivel")) & (code == F.col("_codi")),
         "left",
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.functions import date_parts, surrogate_key
+from rentwatch.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = (
     "listing_id", "snapshot_date", "barrio_id", "property_type_id", "host_id", "host_since",
@@ -82,7 +83,7 @@ def listing_facts(listings: DataFrame, crosswalk: DataFrame, extra: tuple[str, .
         F.col("airbnb_neighbourhood").alias("_nb"), F.col("barrio_id").alias("_barrio_id")
     )
     return (
-        listings.join(F.broadcast(names), F.col("neighbourhood") == F.col("_nb"), "left")
+        listings.join(broadcast_if_small(names), F.col("neighbourhood") == F.col("_nb"), "left")
         .withColumn("barrio_id", F.coalesce(F.col("_barrio_id"), F.lit("")))
         .withColumn("property_type_id", surrogate_key("property_type", "room_type"))
         .select(*FACT_COLUMNS, *extra)
@@ -90,9 +91,9 @@ def listing_facts(listings: DataFrame, crosswalk: DataFrame, extra: tuple[str, .
 
 
 def facts_with_room_type(facts: DataFrame, types: DataFrame) -> DataFrame:
-    """Facts with ``room_type`` looked up from the property-type dimension (broadcast)."""
+    """Facts with ``room_type`` looked up from the property-type dimension (broadcast while small)."""
     return facts.join(
-        F.broadcast(types.select("property_type_id", "room_type")), "property_type_id", "left"
+        broadcast_if_small(types.select("property_type_id", "room_type")), "property_type_id", "left"
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwatch.config import FRESHNESS_LIMITS, LICENSE_TYPES, ROOM_TYPES
+from rentwatch.operators.joins import broadcast_if_small
 
 # Columns declared never NULL, per model.
 NOT_NULL = (
@@ -228,7 +229,7 @@ def check_relationships(tables: Mapping[str, DataFrame], declared=RELATIONSHIPS)
 def mapping_coverage(latest: DataFrame, crosswalk: DataFrame, max_share: float = 0.01) -> DataFrame:
     """One row when more than ``max_share`` of the newest scrape names an unknown neighbourhood."""
     names = crosswalk.select(F.col("airbnb_neighbourhood").alias("_nb")).distinct()
-    marked = latest.join(F.broadcast(names), F.col("neighbourhood") == F.col("_nb"), "left")
+    marked = latest.join(broadcast_if_small(names), F.col("neighbourhood") == F.col("_nb"), "left")
     stats = marked.agg(
         F.count_if(F.col("neighbourhood").isNotNull() & F.col("_nb").isNull()).alias("unmapped"),
         F.count(F.lit(1)).alias("total"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.functions import name_key, name_pattern
+from rentwatch.operators.joins import broadcast_if_small
 
 
 def registry_name_match(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def registry_name_match(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
     patterns = names.select("nom_barri", name_pattern(F.col("nom_barri")).alias("_pattern"))
     keys = crosswalk.select("barrio_id", name_key(F.col("nom_barri_oficial")).alias("_key"))
     return (
-        patterns.join(F.broadcast(keys), F.expr("regexp_like(_key, _pattern)"))
+        patterns.join(broadcast_if_small(keys), F.expr("regexp_like(_key, _pattern)"))
         .groupBy("nom_barri")
         .agg(F.min("barrio_id").alias("barrio_id"))
     )
@@ -41,7 +42,7 @@ def registry_located(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.col("nom_barri").alias("_nom"), F.col("barrio_id").alias("_by_name")
     )
     return (
-        staged.join(F.broadcast(by_code), F.col("codi_barri") == F.col("_codi"), "left")
+        staged.join(broadcast_if_small(by_code), F.col("codi_barri") == F.col("_codi"), "left")
         .join(by_name, F.col("nom_barri") == F.col("_nom"), "left")
         .select(
             "expediente",

@@ -204,6 +204,7 @@ def incremental_facts(facts: DataFrame, path: str, full_refresh: bool = False) -
             stacklevel=2,
         )
     stored = read_table(spark, path)
+    # A global aggregate: always exactly one row, safe to broadcast.
     mark = stored.agg(F.max("snapshot_date").alias("_mark"))
     new_rows = facts.join(F.broadcast(mark), F.col("snapshot_date") > F.col("_mark")).drop("_mark")
     if new_rows.limit(1).count():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.functions import lenient_double, lenient_int
+from rentwatch.operators.joins import broadcast_if_small
 
 _FEATURES_SCHEMA = (
     "struct<features: array<struct<geometry: string, "
@@ -59,7 +60,7 @@ def district_dwellings(
 
     The district code is characters 6-7 of the census code (0 when not digits);
     unmatched rows, code 0 included, are dropped. The crosswalk's distinct
-    districts are a fixed ten-row table and are broadcast.
+    districts are a ten-row table and are broadcast (after a size check).
     """
     districts = crosswalk.select("codi_districte", "distrito_id").distinct()
     code = F.coalesce(
@@ -68,7 +69,7 @@ def district_dwellings(
     return (
         staged.where(F.col("municipio_ine") == market.municipality)
         .withColumn("_code", code)
-        .join(F.broadcast(districts), F.col("_code") == F.col("codi_districte"))
+        .join(broadcast_if_small(districts), F.col("_code") == F.col("codi_districte"))
         .select(
             "distrito_id", "periodo", "viviendas_turisticas", "plazas", "pct_viviendas_turisticas"
         )

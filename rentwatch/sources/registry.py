@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, REGISTRY_COLUMNS, Market
 from rentwatch.functions import lenient_int, license_number, parse_decimal_comma
+from rentwatch.operators.joins import broadcast_if_small
 
 _LINES_SCHEMA = (
     "path string, modification_time timestamp, zipped boolean, encoding string, "
@@ -269,7 +270,7 @@ def repair_lines(data: DataFrame, cat: DataFrame, market: Market = DEFAULT_MARKE
     ``NOM_BARRI``. The first valid one is kept (``repaired``); with none the
     line is ``dropped`` (cells NULL).
     """
-    df = data.join(F.broadcast(cat.select("path", "snapshot_date", "header")), "path")
+    df = data.join(broadcast_if_small(cat.select("path", "snapshot_date", "header")), "path")
     h, row, line = F.col("header"), F.col("cells"), F.col("line")
     extra = F.size(row) - F.size(h)
     nb = F.array_position(h, "NOM_BARRI").cast("int")

@@ -10,6 +10,7 @@ from rentwatch.operators.history import price_changes
 from rentwatch.sources.listings import stage_listings
 from rentwatch.sources.sinks import read_table, replace_partitions
 from rentwatch.streaming.upsert import latest_per_key, table_exists, upsert_partitions
+from rentwatch.operators.joins import broadcast_if_small
 
 STREAM_FACT_COLUMNS = (
     "listing_id", "snapshot_date", "barrio_id", "host_id", "price", "room_type",
@@ -39,7 +40,7 @@ def _facts_batch(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
         F.col("airbnb_neighbourhood").alias("_nb"), F.col("barrio_id").alias("_barrio_id")
     )
     return (
-        staged.join(F.broadcast(names), F.col("neighbourhood") == F.col("_nb"), "left")
+        staged.join(broadcast_if_small(names), F.col("neighbourhood") == F.col("_nb"), "left")
         .withColumn("barrio_id", F.coalesce(F.col("_barrio_id"), F.lit("")))
         .select(*STREAM_FACT_COLUMNS)
     )

@@ -53,6 +53,8 @@ def start_registry_file_stream(
         _, repaired = R.load_registry(latest, market)
         rows = R.registry_rows(repaired).checkpoint(eager=True)
         report = R.ingest_report(repaired)
+        # One row per file in the batch, and below one row per scrape date it
+        # touches: both are broadcast against the stored rows.
         paths = latest.select("path")
         if table_exists(spark, table):
             stored = read_table(spark, table).select(*rows.columns)

@@ -52,6 +52,8 @@ def upsert_partitions(
     merged = batch
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*batch.columns)
+        # Partition values one batch touches: scrape dates or a fixed number of
+        # hash buckets, so a few hundred rows at most; broadcast to the stored side.
         touched = batch.select(*partition_by).distinct()
         merged = stored.join(F.broadcast(touched), list(partition_by), "left_semi").unionByName(batch)
     merged = latest_per_key(merged, keys, order_col).checkpoint(eager=True)

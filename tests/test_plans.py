@@ -45,3 +45,19 @@ def test_staging_reads_only_needed_columns(pipeline):
     text = plan(pipeline.facts)
     read = [ln for ln in text.splitlines() if ln.startswith("ReadSchema")]
     assert read and all("description" not in ln and "amenities" not in ln for ln in read)
+
+
+def test_lookup_is_broadcast_only_under_its_row_bound(spark):
+    from rentwatch.operators.joins import broadcast_if_small
+
+    # Keep the optimizer from broadcasting on its own so only the hint decides.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        lookup = spark.range(10).withColumnRenamed("id", "k")
+        small_side = plan(big.join(broadcast_if_small(lookup, max_rows=10), "k"))
+        over_bound = plan(big.join(broadcast_if_small(lookup, max_rows=9), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small_side
+    assert "BroadcastHashJoin" not in over_bound and "SortMergeJoin" in over_bound
