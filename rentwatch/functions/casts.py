@@ -43,7 +43,9 @@ def strict_long(c, what: str = "id") -> Column:
 def strict_date(c, what: str = "date") -> Column:
     """``YYYY-MM-DD`` as a date; any other non-NULL text fails the job."""
     c = _col(c)
-    v = F.try_to_date(c, "yyyy-MM-dd")
+    # Behind the pattern check a plain cast reads exactly the valid calendar
+    # dates (2025-02-30 stays NULL) and is cheaper than a formatted parse.
+    v = c.try_cast("date")
     ok = c.rlike(_ISO_DATE) & v.isNotNull()
     return F.when(c.isNull(), F.lit(None).cast("date")).when(ok, v).otherwise(
         F.raise_error(F.concat(F.lit(f"not a {what}: "), c)).cast("date")
@@ -59,9 +61,9 @@ def lenient_int(c, kind: str = "int", signed: bool = True) -> Column:
     c = _col(c)
     lo, hi = _INT_RANGES[kind]
     target = "int" if kind in ("tinyint", "smallint", "int") else "bigint"
-    # Parse as decimal(38,0) first so out-of-range text is caught by the guard
-    # instead of overflowing.
-    wide = c.try_cast("decimal(38,0)")
+    # Text beyond 64 bits fails the bigint cast (NULL), so the range guard
+    # sees only values that fit; narrower kinds are then cut down by range.
+    wide = c.try_cast("bigint")
     pattern = _SIGNED_DIGITS if signed else _DIGITS
     ok = c.rlike(pattern) & wide.between(lo, hi)
     return F.when(ok, wide.cast(target)).otherwise(F.lit(None).cast(target))
@@ -76,7 +78,7 @@ def lenient_double(c) -> Column:
 def lenient_date(c) -> Column:
     """``YYYY-MM-DD`` as a date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")).otherwise(
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date")).otherwise(
         F.lit(None).cast("date")
     )
 

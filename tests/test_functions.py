@@ -25,6 +25,7 @@ from rentwatch.functions import (
     strict_long,
     surrogate_key,
 )
+from rentwatch.functions.casts import lenient_date, strict_date
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -40,6 +41,25 @@ def test_lenient_int_ranges(spark):
     ]
 
 
+def test_lenient_int_edges_of_64_bits(spark):
+    vals = ["9223372036854775807", "9223372036854775808", "-9223372036854775808",
+            "-9223372036854775809", "0000000000000000000000042", "4294967295", "4294967296"]
+    assert one_col(spark, vals, lambda c: lenient_int(c, "bigint")) == [
+        2**63 - 1, None, -(2**63), None, 42, 4294967295, 4294967296,
+    ]
+    assert one_col(spark, vals, lambda c: lenient_int(c, "uint32", signed=False)) == [
+        None, None, None, None, 42, 4294967295, None,
+    ]
+
+
+def test_dates_keep_only_real_calendar_days(spark):
+    vals = ["2024-02-29", "2025-02-29", "2025-04-31", "2025-13-01", "2025-1-01", "2025-01-01 ", None]
+    assert one_col(spark, vals, lenient_date) == [dt.date(2024, 2, 29), None, None, None, None, None, None]
+    assert one_col(spark, ["2025-06-30", None], strict_date) == [dt.date(2025, 6, 30), None]
+    with pytest.raises(Exception):
+        one_col(spark, ["2025-02-30"], strict_date)
+
+
 def test_strict_long_fails_on_text(spark):
     assert one_col(spark, ["123", None], strict_long) == [123, None]
     with pytest.raises(Exception):
