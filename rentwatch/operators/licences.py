@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, IRREGULAR, Market
+from rentwatch.operators.joins import broadcast_if_small
 from rentwatch.functions import (
     compliance_category,
     great_circle_m,
@@ -17,6 +18,11 @@ from rentwatch.functions import (
 # which match nothing, instead of all landing in the NULL-key partition.
 _NULL_KEY_SPREAD = 4096
 
+# Most (scrape, licence number) evidence rows broadcast to the listing rows.
+# Register numbers stay below 80,000, so a scrape adds at most that many keys
+# plus the impossible numbers listings declare.
+EVIDENCE_BROADCAST_ROWS = 1_000_000
+
 CHECK_COLUMNS = (
     "listing_id", "snapshot_date", "barrio_id", "host_id", "room_type", "accommodates",
     "minimum_nights", "license", "license_type", "hutb_num", "registry_snapshot",
@@ -70,9 +76,11 @@ def listing_licence_check(
     ``rows`` are listing facts with ``room_type``, ``hutb_num`` and
     ``license_type``. The register evidence and the sharing counts are first
     combined into one table keyed by (snapshot_date, hutb_num), one row per
-    key, and joined to the listing rows once. Rows without a number get spread
-    negative keys so they neither match nor pile into one partition; the
-    placeholder number is left to adaptive skew-join splitting.
+    key, and joined to the listing rows once, by broadcast while that table is
+    within :data:`EVIDENCE_BROADCAST_ROWS`. For the shuffle join beyond it,
+    rows without a number get spread negative keys so they neither match nor
+    pile into one partition, and the placeholder number is left to adaptive
+    skew-join splitting.
     """
     usage = licence_usage(rows)
     # One row per scrape date: a handful of rows, safe to broadcast.
@@ -96,6 +104,11 @@ def listing_licence_check(
             "n_anuncios", "n_hosts",
         )
     )
+    # Stored once, then broadcast when its size checks out: the listing rows
+    # are not shuffled and the placeholder number cannot pile into one task.
+    # Beyond the bound the join shuffles on the spread key instead, and
+    # adaptive skew splitting handles the placeholder.
+    evidence = broadcast_if_small(evidence.checkpoint(eager=True), EVIDENCE_BROADCAST_ROWS)
     key = F.coalesce(
         F.col("hutb_num"),
         -1 - F.pmod(F.xxhash64("listing_id"), F.lit(_NULL_KEY_SPREAD)),
