@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 SMALL_SIDE_ROWS = 50_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast if it has at most ``max_rows`` rows, else ``df`` as is.
 
-    The count stops after ``max_rows + 1`` rows, so checking costs one short
-    job. A larger side joins by shuffle (adaptive execution may still switch
-    it to a broadcast at run time if it turns out small after filtering).
+    ``max_rows`` defaults to :data:`SMALL_SIDE_ROWS`, read at call time. The
+    count stops after ``max_rows + 1`` rows, so checking costs one short job.
+    A larger side joins by shuffle (adaptive execution may still switch it to
+    a broadcast at run time if it turns out small after filtering).
     """
+    if max_rows is None:
+        max_rows = SMALL_SIDE_ROWS
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
