@@ -20,10 +20,12 @@ _INT_RANGES = {
     "bigint": (-(2**63), 2**63 - 1),
 }
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Whole-text patterns. They end in \z, not $: Java's $ also matches before a
+# trailing newline, which the casts would then trim away.
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

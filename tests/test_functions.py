@@ -1,9 +1,12 @@
 """Column functions on hand-written rows."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rentwatch.functions import (
@@ -53,8 +56,8 @@ def test_lenient_int_edges_of_64_bits(spark):
 
 
 def test_dates_keep_only_real_calendar_days(spark):
-    vals = ["2024-02-29", "2025-02-29", "2025-04-31", "2025-13-01", "2025-1-01", "2025-01-01 ", None]
-    assert one_col(spark, vals, lenient_date) == [dt.date(2024, 2, 29), None, None, None, None, None, None]
+    vals = ["2024-02-29", "2025-02-29", "2025-04-31", "2025-13-01", "2025-1-01", "2025-01-01 ", "2025-01-01\n", None]
+    assert one_col(spark, vals, lenient_date) == [dt.date(2024, 2, 29), None, None, None, None, None, None, None]
     assert one_col(spark, ["2025-06-30", None], strict_date) == [dt.date(2025, 6, 30), None]
     with pytest.raises(Exception):
         one_col(spark, ["2025-02-30"], strict_date)
@@ -161,3 +164,29 @@ def test_surrogate_key_treats_null_as_empty(spark):
     keys = [r[0] for r in df.select(surrogate_key("a", "b")).collect()]
     assert keys[0] == keys[1]
     assert len({keys[1], keys[2], keys[3]}) == 3
+
+
+_CAST_TEXT = st.text(alphabet="0123456789+-.eE \n", max_size=22)
+
+
+def _py_int(text, lo, hi, signed):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+" if signed else r"[0-9]+", text):
+        return None
+    v = int(text)
+    return v if lo <= v <= hi else None
+
+
+def _py_double(text):
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", text):
+        return None
+    return float(text)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), _CAST_TEXT), min_size=1, max_size=300))
+def test_lenient_casts_match_plain_python(spark, texts):
+    for kind, (lo, hi), signed in (("int", (-(2**31), 2**31 - 1), True), ("uint32", (0, 2**32 - 1), False),
+                                   ("bigint", (-(2**63), 2**63 - 1), True)):
+        got = one_col(spark, texts, lambda c: lenient_int(c, kind, signed=signed))
+        assert got == [_py_int(t, lo, hi, signed) for t in texts], kind
+    assert one_col(spark, texts, lenient_double) == [_py_double(t) for t in texts]
