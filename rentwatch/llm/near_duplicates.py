@@ -6,8 +6,9 @@ alike; signatures sort out most false proposals; and the full sets confirm the
 rest. Linked documents are grouped by the connected components of the links.
 
 Groups can be very large, so no step pairs up a group. Documents with equal
-sets are one node. Every node first meets one other node, the likest of its
-bands' centres. Only nodes that are then still apart meet each other.
+sets are one node. Every node first meets the centres of its bands. Only nodes
+that are then still apart meet each other: one by one in small bands, and in
+blocks inside tasks in crowded ones.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,10 @@ MINIMA = BANDS * BAND_MINIMA
 # 160 bits on average, with a standard deviation of 3.8; fewer than 127 is 4.5 of them away.
 LEAST_BITS = 127
 
+# In bands with more nodes than this, nodes that are still apart are compared in blocks.
+CROWD = 64
+BLOCK = 500
+
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
@@ -134,6 +140,66 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.mapInArrow(run, "a long, b long")
 
 
+def shared_sizes(xs: list[np.ndarray], ys: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``xs`` has in common with each of ``ys``."""
+    sizes = [len(v) for v in [*xs, *ys]]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, element, times = np.unique(np.concatenate([*xs, *ys]), return_inverse=True, return_counts=True)
+    # Elements of one set alone cannot be shared.
+    column = np.cumsum(times > 1) - 1
+    several = times[element] > 1
+    owner, element = owner[several], column[element[several]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    out = np.zeros((len(xs), len(ys)), dtype=np.float32)
+    for lo in range(0, int(column[-1]) + 1, 4096):
+        part = slice(*np.searchsorted(element, [lo, lo + 4096]))
+        table = np.zeros((len(sizes), 4096), dtype=np.float32)
+        table[owner[part], element[part] - lo] = 1
+        out += table[: len(xs)] @ table[len(xs) :].T
+    return out
+
+
+def links_in_crowds(crowded: DataFrame, texts: DataFrame, scratch: Scratch, size: int, percent: int) -> DataFrame:
+    """Links of nodes outside a crowded band's largest group with the band's other groups.
+
+    ``crowded`` has ``band``, ``node``, ``group`` and ``main``. All full sets are compared, block by
+    block, but only one link of a node with a group leaves a task.
+    """
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for column in text_slices(batch.column("text")):
+                found = pa.array([s.tobytes() for s in shingle_sets(column, size)], pa.binary())
+                yield pa.record_batch({"node": batch.column("node").slice(row, len(column)), "shingles": found})
+                row += len(column)
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows[rows["stray"]], rows[~rows["stray"]]
+        if x.empty or y.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        xs, ys = ([np.frombuffer(v, np.uint64) for v in side["shingles"]] for side in (x, y))
+        shared = shared_sizes(xs, ys)
+        union = np.array([len(v) for v in xs])[:, None] + np.array([len(v) for v in ys]) - shared
+        alike = (100 * shared >= percent * union) & (x["group"].to_numpy()[:, None] != y["group"].to_numpy())
+        i, j = np.nonzero(alike)
+        found = pd.DataFrame({"a": x["node"].to_numpy()[i], "b": y["node"].to_numpy()[j], "group": y["group"].to_numpy()[j]})
+        return found.drop_duplicates(["a", "group"])[["a", "b"]]
+
+    stray = F.col("group") != F.col("main")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    crowds = crowded.groupBy("band").agg(blocks(F.count("*")).alias("ys"), blocks(F.count_if(stray)).alias("xs"))
+    known = texts.join(crowded.select("node").distinct(), "node").mapInArrow(sets, "node long, shingles binary")
+    rows = crowded.join(scratch.keep(known, "sets"), "node").join(scratch.keep(crowds, "crowd-sizes"), "band")
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    columns = ["band", "node", "group", "shingles"]
+    one = rows.where(stray).select(*columns, F.lit(True).alias("stray"), own(F.col("xs")).alias("i"), every(F.col("ys")).alias("j"))
+    other = rows.select(*columns, F.lit(False).alias("stray"), own(F.col("ys")).alias("j"), every(F.col("xs")).alias("i"))
+    return one.unionByName(other).groupBy("band", "i", "j").applyInPandas(meet, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT_ALIKE
 ) -> DataFrame:
@@ -157,39 +223,41 @@ def near_duplicates(
         named.groupBy("digest").agg(F.min("doc_id").alias("node"), first).select("digest", "node", "first.*"), "nodes"
     )
     members = nodes.select("node", "bits0", "bits1", "bits2", F.explode("bands").alias("band"))
-    centre = F.min_by("node", F.xxhash64("node", "band")).alias("centre")
-    centres = scratch.keep(
-        members.groupBy("band").agg(F.count("*").alias("n"), centre).where("n > 1").select("band", "centre"), "centres"
-    )
-    shared = scratch.keep(members.join(centres, "band"), "shared")
+    crowds = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = scratch.keep(members.join(scratch.keep(crowds, "crowds"), "band"), "shared")
+    # A band's centre is the node that meets most others over all its bands. What copies have
+    # in common with their original they rarely all have with one another.
+    company = scratch.keep(shared.groupBy("node").agg(F.sum("n").alias("company")), "company")
+    central = F.max_by("node", F.struct("company", -F.col("node"))).alias("centre")
+    centres = scratch.keep(shared.select("band", "node").join(company, "node").groupBy("band").agg(central), "centres")
     involved = shared.select("node").distinct()
     texts = scratch.keep(
         docs.select(F.col("doc_id").alias("node"), "text").join(involved, "node").where("text is not null"), "texts"
     )
 
-    # The likest centre of each node's bands.
+    # Every node meets the centres of its bands.
     bits = nodes.select(F.col("node").alias("centre"), "bits0", "bits1", "bits2")
     met = (
-        shared.where("node != centre").select("node", "centre", "bits0", "bits1", "bits2").distinct().alias("m")
+        shared.join(centres, "band").where("node != centre")
+        .select("node", "centre", "bits0", "bits1", "bits2").distinct().alias("m")
         .join(bits.alias("c"), F.col("m.centre") == F.col("c.centre"))
-        .select("m.node", "m.centre", _equal_bits("m", "c").alias("equal"))
-        .where(F.col("equal") >= LEAST_BITS)
-        .groupBy("node")
-        .agg(F.max_by("centre", F.struct("equal", -F.col("centre"))).alias("centre"))
+        .where(_equal_bits("m", "c") >= LEAST_BITS)
+        .select(F.col("m.centre").alias("a"), F.col("m.node").alias("b"))
     )
-    met = scratch.keep(met.select(F.col("centre").alias("a"), F.col("node").alias("b")), "met")
+    met = scratch.keep(met, "met")
     links = scratch.keep(confirmed(met, texts, shingle_words, percent), "links")
     groups = components(links, scratch, "grouped")
 
     # Nodes that share a band but not yet a group: those outside the band's largest group meet all others.
     placed = scratch.keep(
-        shared.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"),
+        shared.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"),
         "placed",
     )
     sizes = placed.groupBy("band", "group").count()
-    largest = sizes.groupBy("band").agg(F.count("*").alias("n"), F.max_by("group", F.struct("count", "group")).alias("main"))
-    apart = scratch.keep(placed.join(largest.where("n > 1").select("band", "main"), "band"), "apart")
-    one, other = apart.where("group != main").alias("x"), apart.alias("y")
+    largest = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("count", "group")).alias("main"))
+    apart = scratch.keep(placed.join(largest.where("groups > 1").select("band", "main"), "band"), "apart")
+    few = apart.where(F.col("n") <= CROWD)
+    one, other = few.where("group != main").alias("x"), few.alias("y")
     still = (
         one.join(
             other,
@@ -202,7 +270,9 @@ def near_duplicates(
         .distinct()
     )
     more = confirmed(scratch.keep(still, "still"), texts, shingle_words, percent)
-    every = scratch.keep(links.union(more), "every")
+    crowded = apart.where(F.col("n") > CROWD).select("band", "node", "group", "main")
+    most = links_in_crowds(crowded, texts, scratch, shingle_words, percent)
+    every = scratch.keep(links.union(more).union(most), "every")
     groups = components(every, scratch, "final")
 
     # Equal sets can hold many documents: both sides of this join are plain tables, so skew is split.
