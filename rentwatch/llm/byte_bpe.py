@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from rentwatch.llm.pieces import Remembered, blank_led, per_text
+from rentwatch.llm.pieces import Remembered, bpe_pieces, per_text
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -15,8 +15,8 @@ _encoders: dict[str, "PieceEncoder"] = {}
 class PieceEncoder:
     """Encodes texts by piece and remembers the pieces' ids.
 
-    Byte-level BPE never joins the two sides of a blank that follows a visible
-    character, so the ids of a text are those of its pieces in a row.
+    Byte-level BPE never joins two pieces, so the ids of a text are those of its
+    pieces in a row.
     """
 
     def __init__(self, path: str):
@@ -41,6 +41,6 @@ class PieceEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the texts' boundaries in them."""
-        pieces = blank_led(column)
+        pieces = bpe_pieces(column)
         ids, sizes = self.ids.of(pieces)
         return ids, per_text(pieces, sizes)

@@ -14,6 +14,11 @@ import pyarrow as pa
 
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[32, *range(9, 14)]] = True
+MARKS = ".,;:!?&$%#*"
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(MARKS.encode())] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _random = np.random.default_rng(20240229)
@@ -88,12 +93,12 @@ def words(column: pa.Array, fold_case: bool = False, blanks: np.ndarray = BLANKS
     return _hashed(data, starts, ends, bounds)
 
 
-def blank_led(column: pa.Array) -> Pieces:
-    """Every text cut before each blank that follows a visible character.
+def bpe_pieces(column: pa.Array) -> Pieces:
+    """Every text cut where byte-pair encoding always parts words, so that the pieces make up the whole text.
 
-    A piece is a run of blanks and the visible characters after it, so the
-    pieces make up the whole text. The characters of General Punctuation and
-    the like, some of which are blanks, are never followed by a cut.
+    Cuts lie before a blank that follows a visible character, and before a mark
+    of ``MARKS`` that follows a letter. General Punctuation and the like, some of
+    which are blanks, are never followed by a cut.
     """
     data, bounds = text_bytes(column)
     padded = np.concatenate((np.zeros(3, np.uint8), data))
@@ -101,6 +106,9 @@ def blank_led(column: pa.Array) -> Pieces:
     high = last > 127
     unclear = high & ((second == 0xC2) | ((second > 127) & (third >= 0xE1) & (third <= 0xE3)))
     cut = BLANKS[data] & (last > 32) & (last != 127) & ~unclear
+    # Two-byte characters that begin with C3 are letters but for the signs of multiplication and division.
+    latin = high & (second == 0xC3) & (last != 0x97) & (last != 0xB7)
+    cut |= _MARK[data] & (_LETTER[last] | latin)
     cut[bounds[:-1][np.diff(bounds) > 0]] = True
     starts = np.flatnonzero(cut)
     return _hashed(data, starts, np.append(starts[1:], len(data))[: len(starts)], bounds)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rentwatch.llm.pieces import Remembered, blank_led, per_text
+from rentwatch.llm.pieces import Remembered, bpe_pieces, per_text
 from rentwatch.llm.storage import text_slices
 
 SHORT_WORD = 128
@@ -148,7 +148,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             row = 0
             for texts in text_slices(batch.column("text")):
-                pieces = blank_led(texts)
+                pieces = bpe_pieces(texts)
                 ids, sizes = coder.ids.of(pieces)
                 cuts = pa.array(per_text(pieces, sizes), pa.int32())
                 lists = pa.ListArray.from_arrays(cuts, pa.array(ids, pa.int32()))

@@ -1,5 +1,6 @@
-import re
+import hashlib
 import random
+import re
 
 from rentwatch.llm import budget_mix, host_rules, personal_data, perspectives
 
@@ -49,6 +50,13 @@ def test_base_spans_equal_plain_matching(spark):
     for i, text in enumerate(PRIVATE):
         own = [s for s in found[i] if s[0] in personal_data.BASE]
         assert own == (base_spans(text) if text and i != 7 else []), text
+    digests = {r["doc_id"]: r for r in personal_data.span_digests(personal_data.find_spans(docs)).collect()}
+    for i in (0, 1, 2, 3, 4, 5, 9, 10):
+        own = base_spans(PRIVATE[i] or "")
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in own)
+        assert digests[i]["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+        assert [digests[i][f"n_{k}"] for k in personal_data.BASE] == [sum(s[0] == k for s in own) for k in personal_data.BASE]
+        assert digests[i]["spans"] == ",".join(f"{k}:{a}:{b}" for k, a, b in found[i])
     extra = {i: [PRIVATE[i][a:b] for k, a, b in found[i] if k not in personal_data.BASE] for i in (5, 6)}
     assert extra == {5: ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"], 6: ["219-09-9999"]}
 

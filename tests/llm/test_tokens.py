@@ -22,6 +22,7 @@ TRICKY = [
     "ab" * 400,
     "٣4 x² 日本語 テスト 😀",
     "\0a b",
+    "été, über. a×, b÷. c—, d…! it's.! x&&&y$$$ 5,000.5 end<|endoftext|>, <|endoftext|>.",
 ]
 
 
