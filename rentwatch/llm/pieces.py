@@ -124,8 +124,8 @@ class Remembered:
     def __init__(self, make: Callable[[list[str]], list[np.ndarray]], dtype: str, slot_bits: int = 21, values: int = 12_000_000):
         self.make, self.shift = make, np.uint64(64 - slot_bits)
         self.keys = np.zeros(1 << slot_bits, dtype=np.uint64)
-        self.at = np.zeros(1 << slot_bits, dtype=np.int64)
-        self.sizes = np.zeros(1 << slot_bits, dtype=np.int64)
+        self.at = np.zeros(1 << slot_bits, dtype=np.int32)
+        self.sizes = np.zeros(1 << slot_bits, dtype=np.int32)
         self.pool, self.used, self.most = np.zeros(1 << 16, dtype=dtype), 0, values
 
     def _store(self, values: np.ndarray) -> int:
@@ -158,11 +158,12 @@ class Remembered:
                     return self.of(pieces)
             at = self._store(flat) + np.concatenate(([0], np.cumsum(sizes)[:-1]))
             own = (hashes >> self.shift).astype(np.int64)
-            old_at, old_sizes = self.at[slots], self.sizes[slots]
+            old_at, old_sizes = self.at[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
             self.keys[own], self.at[own], self.sizes[own] = hashes, at, sizes
             old_at[new], old_sizes[new] = at[which], sizes[which]
             return self._gather(old_at, old_sizes), old_sizes
-        return self._gather(self.at[slots], self.sizes[slots]), self.sizes[slots]
+        at, sizes = self.at[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
+        return self._gather(at, sizes), sizes
 
     def _gather(self, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         ends = np.cumsum(sizes)

@@ -13,6 +13,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,6 @@ class WordCoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = dict(enumerate(byte_letters()))
-        names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.words: dict[str, list[int]] = {}
         self.ids = Remembered(self._encode, "int32")
 
@@ -120,7 +119,7 @@ class WordCoder:
         ids: list[int] = []
         for word in self.word.findall(text):
             if word not in self.words:
-                if len(self.words) > 300_000:
+                if len(self.words) > 100_000:
                     self.words.clear()
                 self.words[word] = self.merged(word.encode().decode("latin-1").translate(self.letters))
             ids += self.words[word]
@@ -135,6 +134,15 @@ class WordCoder:
         return found
 
 
+@cache
+def token_names(path: str) -> pa.Array:
+    """The tokens of a tokenizer file by id; decoding needs nothing else of it."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(i, "") for i in range(max(names) + 1)])
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text; NULL text has no ids.
 
@@ -163,7 +171,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     schema = StructType([*encoded.schema.fields, StructField("text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = WordCoder.of(tokenizer).names
+        names = token_names(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
