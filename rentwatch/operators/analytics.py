@@ -385,7 +385,7 @@ def district_scorecard(
             "viviendas_ine",
             "pct_parque_ine",
             F.when(
-                F.col("_ine0") != 0,
+                (F.col("_ine0") != 0) & (F.col("viviendas_ine") != 0),
                 (F.col("viviendas_ine") / F.col("_ine0") - 1) * 100,
             ).alias("var_ine_2020"),
         )

@@ -147,14 +147,6 @@ def listing_kpis(facts: DataFrame, types: DataFrame, market: Market = DEFAULT_MA
     )
 
 
-def key_spine(frames: list[DataFrame], keys: list[str]) -> DataFrame:
-    """``UNION DISTINCT`` of the key columns of several frames."""
-    spine = frames[0].select(*keys)
-    for f in frames[1:]:
-        spine = spine.unionByName(f.select(*keys))
-    return spine.distinct()
-
-
 def barrio_quarter_spine(kpis: DataFrame, rent: DataFrame) -> DataFrame:
     """Every (barrio_id, quarter_start) in either input, with both sides' measures.
 

@@ -28,9 +28,17 @@ from rentwatch.sources import registry as R
 from rentwatch.sources.dwellings import area_features
 from rentwatch.sources.listings import latest_snapshot
 from rentwatch.sources.rent import check_cube_contract
-from rentwatch.sources.sinks import partition_counts, publish, read_table, replace_partitions
+from rentwatch.sources.sinks import (
+    newest_version,
+    partition_counts,
+    publish,
+    read_table,
+    replace_partitions,
+    version_path,
+)
 from rentwatch.sources.tables import Workspace
 
+FACT_ORDER = ("barrio_id", "snapshot_date", "listing_id")
 FEEDS_ORDER = ("listings", "rent", "registry", "dwellings")
 
 
@@ -42,13 +50,6 @@ class QualityError(RuntimeError):
     """At least one declared assertion failed."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def verify_grain(df: DataFrame, model: str, keys: list[str]) -> DataFrame:
     """Checkpoint ``df``, fail if a key combination repeats, else return the checkpoint.
 
@@ -153,20 +154,14 @@ def publish_facts(p: Pipeline, ws: Workspace) -> DataFrame:
     """Listing facts, partitioned by scrape and sorted for neighbourhood filters."""
     facts = verify_grain(p.facts, "listing_facts", ["listing_id", "snapshot_date"])
     path = ws.path("listing_facts")
-    replace_partitions(
-        facts.repartitionByRange("barrio_id", "snapshot_date", "listing_id"),
-        path,
-        ["snapshot_date"],
-    )
+    publish(facts, path, sort_by=FACT_ORDER, partition_by=["snapshot_date"])
     return read_table(p.spark, path).select(*M.FACT_COLUMNS)
 
 
 def publish_mart(p: Pipeline, ws: Workspace) -> str:
     """The flagship mart written sorted by (barrio_id, quarter_start); returns its path."""
     mart = verify_grain(p.mart, "barrio_quarter_mart", ["barrio_id", "quarter_start"])
-    path = ws.path("barrio_quarter_mart")
-    publish(mart, path, sort_by=["barrio_id", "quarter_start"])
-    return path
+    return publish(mart, ws.path("barrio_quarter_mart"), sort_by=["barrio_id", "quarter_start"])
 
 
 def barrio_series(spark: SparkSession, mart_path: str, barrio_id: str) -> DataFrame:
@@ -188,13 +183,14 @@ def incremental_facts(facts: DataFrame, path: str, full_refresh: bool = False) -
     ``facts`` are the listing facts built from the current input and ``path``
     the stored fact table. The high-water mark is read from the stored table.
     Late scrapes dated on or before it are not loaded; a warning names them so
-    an operator can run a full refresh. Each new scrape is its own partition,
-    so a run stopped midway and restarted rewrites the same partitions and ends
-    in the same table; a rerun over unchanged input writes nothing.
+    an operator can run a full refresh. The first load and a full refresh write a
+    new version of the table at once. Later scrapes are added oldest first, each
+    as one partition, so every scrape up to the stored maximum is complete and a
+    run stopped midway goes on where it stopped.
     """
     spark = facts.sparkSession
-    if full_refresh or not _path_exists(spark, path):
-        replace_partitions(facts, path, ["snapshot_date"])
+    if full_refresh or newest_version(spark, path) is None:
+        publish(facts, path, sort_by=FACT_ORDER, partition_by=["snapshot_date"])
         return read_table(spark, path).select(*M.FACT_COLUMNS)
     late = [r.snapshot_date for r in late_scrapes(facts, path).collect()]
     if late:
@@ -203,12 +199,15 @@ def incremental_facts(facts: DataFrame, path: str, full_refresh: bool = False) -
             "not loaded; run with full_refresh=True to take them in",
             stacklevel=2,
         )
-    stored = read_table(spark, path)
-    # A global aggregate: always exactly one row, safe to broadcast.
-    mark = stored.agg(F.max("snapshot_date").alias("_mark"))
-    new_rows = facts.join(F.broadcast(mark), F.col("snapshot_date") > F.col("_mark")).drop("_mark")
-    if new_rows.limit(1).count():
-        replace_partitions(new_rows, path, ["snapshot_date"])
+    mark = read_table(spark, path).agg(F.max("snapshot_date")).first()[0]
+    dates = facts.select("snapshot_date").distinct()
+    if mark is not None:
+        dates = dates.where(F.col("snapshot_date") > F.lit(mark))
+    current = version_path(path, newest_version(spark, path))
+    # One row per scrape of the city.
+    for row in dates.orderBy("snapshot_date").collect():
+        scrape = facts.where(F.col("snapshot_date") == F.lit(row.snapshot_date)).repartitionByRange(*FACT_ORDER)
+        replace_partitions(scrape, current, ["snapshot_date"], sort_by=FACT_ORDER)
     return read_table(spark, path).select(*M.FACT_COLUMNS)
 
 
@@ -230,28 +229,23 @@ def late_scrapes(facts: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HistoryStore:
-    """Versions of the listing history, each in its own folder; the newest is current."""
+    """Versions of the listing history; the newest complete one is current."""
 
     ws: Workspace
 
-    def version_path(self, n: int) -> str:
-        return self.ws.path(f"listing_history/v{n:05d}")
+    @property
+    def path(self) -> str:
+        return self.ws.path("listing_history")
 
     def current(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
-        n = 0
-        while _path_exists(spark, self.version_path(n + 1) + "/_SUCCESS"):
-            n += 1
-        if n == 0:
-            return 0, None
-        return n, read_table(spark, self.version_path(n))
+        n = newest_version(spark, self.path)
+        return (0, None) if n is None else (n, read_table(spark, self.path))
 
 
 def replay_history(listings: DataFrame, store: HistoryStore) -> DataFrame:
     """Rebuild the whole history from staged listings into a new version folder."""
     spark = listings.sparkSession
-    n, _ = store.current(spark)
-    path = store.version_path(n + 1)
-    publish(history_replay(listings), path, sort_by=["listing_id", "valid_from"])
+    path = publish(history_replay(listings), store.path, sort_by=["listing_id", "valid_from"])
     return read_table(spark, path).select(*HISTORY_COLUMNS)
 
 
@@ -265,7 +259,7 @@ def apply_history(listings: DataFrame, store: HistoryStore, at: dt.date | None =
     spark = listings.sparkSession
     if at is None:
         at = listings.agg(F.max("snapshot_date")).first()[0]
-    n, hist = store.current(spark)
+    _, hist = store.current(spark)
     if hist is None:
         hist = spark.createDataFrame([], history_replay(listings).schema)
         newest = None
@@ -276,8 +270,7 @@ def apply_history(listings: DataFrame, store: HistoryStore, at: dt.date | None =
             f"scrape {at} is older than the stored history ({newest}); run the full history replay"
         )
     snap = listings.where(F.col("snapshot_date") == F.lit(at).cast("date"))
-    path = store.version_path(n + 1)
-    publish(history_apply(hist, snap, newest), path, sort_by=["listing_id", "valid_from"])
+    path = publish(history_apply(hist, snap, newest), store.path, sort_by=["listing_id", "valid_from"])
     return read_table(spark, path).select(*HISTORY_COLUMNS)
 
 

@@ -53,23 +53,25 @@ def _decode_one(content: bytes) -> tuple[bool, str, str]:
     return zipped, encoding, text
 
 
+# Lines handed on at once, so that a task holds one file's text and few rows of it.
+_LINES_AT_ONCE = 20_000
+
+
 def _decode_batches(batches):
     for pdf in batches:
-        out = {k: [] for k in ("path", "modification_time", "zipped", "encoding", "line_no", "line")}
         for path, mtime, content in zip(pdf["path"], pdf["modification_time"], pdf["content"]):
             zipped, encoding, text = _decode_one(bytes(content))
-            n = 0
-            for line in text.splitlines():
-                if not line.strip():
-                    continue
-                out["path"].append(path)
-                out["modification_time"].append(mtime)
-                out["zipped"].append(zipped)
-                out["encoding"].append(encoding)
-                out["line_no"].append(n)
-                out["line"].append(line)
-                n += 1
-        yield pd.DataFrame(out)
+            lines = [line for line in text.splitlines() if line.strip()]
+            for at in range(0, len(lines), _LINES_AT_ONCE):
+                part = lines[at : at + _LINES_AT_ONCE]
+                yield pd.DataFrame({
+                    "path": path,
+                    "modification_time": mtime,
+                    "zipped": zipped,
+                    "encoding": encoding,
+                    "line_no": range(at, at + len(part)),
+                    "line": part,
+                })
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -95,8 +97,9 @@ def _unquote(c: Column) -> Column:
 
 def _split(line: Column, d: str) -> Column:
     # Every cell is matched together with the delimiter before it (one is
-    # prepended), so no match is empty and empty leading cells are kept.
-    pattern = f'{d}("(?:[^"]|"")*"(?={d}|$)|[^{d}]*)'
+    # prepended), so no match is empty and empty leading cells are kept. Possessive
+    # quantifiers keep long quoted cells off the matcher's stack.
+    pattern = f'{d}("(?:[^"]++|"")*+"(?={d}|$)|[^{d}]*)'
     raw = F.regexp_extract_all(F.concat(F.lit(d), line), F.lit(pattern), 1)
     return F.transform(raw, _unquote)
 

@@ -3,8 +3,7 @@
 A cube is a JSON document ``{"dims": [period tree, territory tree], "values":
 [{dim0, dim1, value}, ...]}``. Trees nest through ``values`` lists. Spark
 schemas cannot recurse, so the trees are walked with the VARIANT type, one
-``explode`` step per level up to ``MAX_TREE_DEPTH`` levels; a tree deeper than
-that fails the job rather than losing nodes.
+``explode`` step per level, for as many levels as the deepest tree has.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.functions import parse_period
 
-MAX_TREE_DEPTH = 12
+# Levels walked before looking whether any tree goes on; doubled while one does.
+FIRST_LEVELS = 6
 
 _CELLS_SCHEMA = "struct<values: array<struct<dim0: string, dim1: string, value: string>>>"
 
@@ -131,24 +131,27 @@ def dimension_nodes(cubes: DataFrame) -> DataFrame:
             ),
         )
 
-    for _ in range(MAX_TREE_DEPTH):
+    def expanded(state: DataFrame, levels: int) -> DataFrame:
         s = F.col("s")
         me = F.struct(s.getField("node").alias("node"), s.getField("path").alias("path"), F.lit(True).alias("done"))
-        state = state.select(
-            "file_name",
-            "dimension",
-            F.explode(
-                F.when(s.getField("done"), F.array(me)).otherwise(F.concat(F.array(me), children(s)))
-            ).alias("s"),
-        )
-    # A node still pending after the last step must be a leaf; otherwise fail loudly.
+        for _ in range(levels):
+            state = state.select(
+                "file_name",
+                "dimension",
+                F.explode(
+                    F.when(s.getField("done"), F.array(me)).otherwise(F.concat(F.array(me), children(s)))
+                ).alias("s"),
+            )
+        return state
+
     s = F.col("s")
-    too_deep = ~s.getField("done") & (
-        F.coalesce(F.size(F.try_variant_get(s.getField("node"), "$.values", "array<variant>")), F.lit(0)) > 0
-    )
-    guard = F.when(too_deep, F.raise_error(F.lit(f"rent dimension tree deeper than {MAX_TREE_DEPTH} levels")))
+    unfinished = ~s.getField("done") & (F.size(children(s)) > 0)
+    levels = FIRST_LEVELS
+    while not expanded(state, levels).where(unfinished).isEmpty():
+        levels *= 2
+    state = expanded(state, levels)
     node = s.getField("node")
-    return state.where(F.coalesce(guard.cast("boolean"), F.lit(True))).select(
+    return state.select(
         "file_name",
         "dimension",
         F.try_variant_get(node, "$.id", "string").alias("node_id"),

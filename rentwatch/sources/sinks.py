@@ -1,7 +1,13 @@
-"""Sinks: idempotent partition replacement and published, sorted tables."""
+"""Sinks: idempotent partition replacement and published, sorted tables.
+
+A published table is a folder of versions (``v00001``, ``v00002``, ...). Each write
+makes a new one, and readers take the newest that is complete, so a job can be
+repeated or restarted at any time and never removes what an earlier run wrote.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +18,30 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of a published table, and whether each is complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+    numbers = [int(n[1:]) for n in names if re.fullmatch(r"v[0-9]{5,}", n)]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {n: fs.exists(marker(version_path(path, n), "_SUCCESS")) for n in numbers}
+
+
+def version_path(path: str, number: int) -> str:
+    return f"{path}/v{number:05d}"
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest complete version, if there is one."""
+    return max((n for n, complete in versions(spark, path).items() if complete), default=None)
+
+
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
     """Write ``df`` replacing only the partitions it holds rows for.
 
     Dynamic partition overwrite makes a reload of one snapshot replace that
@@ -25,7 +54,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     one open file at a time; ``maxRecordsPerFile`` bounds file size.
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        df.sortWithinPartitions(*partition_by, *[c for c in sort_by if c not in partition_by])
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
@@ -39,25 +68,28 @@ def publish(
     path: str,
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
-) -> None:
-    """Write a model as a new table, range-partitioned and sorted on ``sort_by``.
+) -> str:
+    """Write a model as a new version of a table, range-partitioned and sorted on ``sort_by``; return its folder.
 
     Sorting on write clusters rows by the usual filter columns so Parquet
     min/max statistics skip row groups at read time.
     """
     out = df
     if sort_by:
-        out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    # A published table always goes to a folder of its own that does not exist
-    # yet (a fresh run folder or a new history version), so nothing is replaced.
-    writer = out.write.mode("errorifexists")
+        order = [*partition_by, *[c for c in sort_by if c not in partition_by]]
+        out = out.repartitionByRange(*sort_by).sortWithinPartitions(*order)
+    target = version_path(path, max(versions(df.sparkSession, path), default=0) + 1)
+    writer = out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A stored table: its newest complete version if it was published."""
+    newest = newest_version(spark, path)
+    return spark.read.parquet(path if newest is None else version_path(path, newest))
 
 
 def partition_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

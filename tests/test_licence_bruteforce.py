@@ -6,10 +6,10 @@ import re
 import unicodedata
 
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from compare import duckdb_rows, duckdb_with_feeds
 from rentwatch.plans import queries as Q
-from test_registry_bruteforce import load
 
 STAGED_FACTS = """
 WITH raw AS (
@@ -60,28 +60,31 @@ def haversine(lon1, lat1, lon2, lat2):
     return 2 * 6_371_008.8 * math.asin(math.sqrt(min(1.0, h)))
 
 
+def register_rows(folder):
+    """The loaded register rows; how files are read has tests of its own."""
+    rows = Q.registry_file_load(SparkSession.getActiveSession(), folder).collect()
+    return [dict(zip(["path", "snapshot_date", *Q.R.REGISTRY_COLUMNS], r)) for r in rows]
+
+
 def expected_register(folder):
     """Staged register rows with their neighbourhood, as plain dicts."""
     cw = pq.read_table(os.path.join(folder, "area_crosswalk.parquet")).to_pylist()
     by_code = {c["codi_barri"]: c["barrio_id"] for c in cw}
     keys = [(key(c["nom_barri_oficial"], False), c["barrio_id"]) for c in cw]
     staged = []
-    for f in pq.read_table(os.path.join(folder, "registry_files.parquet")).to_pylist():
-        rows, _ = load(f["path"], f["modification_time"], f["content"])
-        for r in rows:
-            c = dict(zip(["path", "snapshot_date", *Q.R.REGISTRY_COLUMNS], r))
-            if not c["N_EXPEDIENT"]:
-                continue
-            lic = c["NUMERO_REGISTRE_GENERALITAT"]
-            m = re.fullmatch(r"HUTB-?([0-9]+)", lic) if lic is not None else None
-            staged.append({
-                "expediente": c["N_EXPEDIENT"],
-                "snapshot_date": c["snapshot_date"],
-                "hutb_num": uint(m.group(1), 4294967295) if m else None,
-                "codi_barri": uint(c["CODI_BARRI"], 255),
-                "nom_barri": c["NOM_BARRI"] or None,
-                "plazas": uint(c["NUMERO_PLACES"], 65535),
-            })
+    for c in register_rows(folder):
+        if not c["N_EXPEDIENT"]:
+            continue
+        lic = c["NUMERO_REGISTRE_GENERALITAT"]
+        m = re.fullmatch(r"HUTB-?([0-9]+)", lic) if lic is not None else None
+        staged.append({
+            "expediente": c["N_EXPEDIENT"],
+            "snapshot_date": c["snapshot_date"],
+            "hutb_num": uint(m.group(1), 4294967295) if m else None,
+            "codi_barri": uint(c["CODI_BARRI"], 255),
+            "nom_barri": c["NOM_BARRI"] or None,
+            "plazas": uint(c["NUMERO_PLACES"], 65535),
+        })
     names = {}
     for s in staged:
         n = s["nom_barri"]
@@ -99,24 +102,21 @@ def expected_check(folder):
     by_code = {c["codi_barri"]: c["barrio_id"] for c in cw}
     keys = [(key(c["nom_barri_oficial"], False), c["barrio_id"]) for c in cw]
     staged = []
-    for f in pq.read_table(os.path.join(folder, "registry_files.parquet")).to_pylist():
-        rows, _ = load(f["path"], f["modification_time"], f["content"])
-        for r in rows:
-            c = dict(zip(["path", "snapshot_date", *Q.R.REGISTRY_COLUMNS], r))
-            if not c["N_EXPEDIENT"]:
-                continue
-            lic = c["NUMERO_REGISTRE_GENERALITAT"]
-            m = re.fullmatch(r"HUTB-?([0-9]+)", lic) if lic is not None else None
-            staged.append({
-                "snapshot_date": c["snapshot_date"],
-                "hut_registro": lic,
-                "hutb_num": uint(m.group(1), 4294967295) if m else None,
-                "codi_barri": uint(c["CODI_BARRI"], 255),
-                "nom_barri": c["NOM_BARRI"] or None,
-                "plazas": uint(c["NUMERO_PLACES"], 65535),
-                "longitude": dec(c["LONGITUD_X"]),
-                "latitude": dec(c["LATITUD_Y"]),
-            })
+    for c in register_rows(folder):
+        if not c["N_EXPEDIENT"]:
+            continue
+        lic = c["NUMERO_REGISTRE_GENERALITAT"]
+        m = re.fullmatch(r"HUTB-?([0-9]+)", lic) if lic is not None else None
+        staged.append({
+            "snapshot_date": c["snapshot_date"],
+            "hut_registro": lic,
+            "hutb_num": uint(m.group(1), 4294967295) if m else None,
+            "codi_barri": uint(c["CODI_BARRI"], 255),
+            "nom_barri": c["NOM_BARRI"] or None,
+            "plazas": uint(c["NUMERO_PLACES"], 65535),
+            "longitude": dec(c["LONGITUD_X"]),
+            "latitude": dec(c["LATITUD_Y"]),
+        })
     names = {}
     for s in staged:
         n = s["nom_barri"]
