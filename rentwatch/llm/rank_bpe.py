@@ -58,7 +58,7 @@ class WordCoder:
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, list[int]] = {}
-        self.ids = Remembered(self._encode, "int32")
+        self.ids = Remembered(self._encode, "int32", slot_bits=20, values=6_000_000)
 
     @classmethod
     def of(cls, path: str) -> "WordCoder":
