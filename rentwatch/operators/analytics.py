@@ -196,18 +196,14 @@ def unregistered_licence_summary(check: DataFrame) -> DataFrame:
     )
 
 
-def shared_licence_patterns(check: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """Licences declared by two or more listings in the newest scrape, counted per pattern.
+def licence_patterns(rows: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """``hutb_num``, its listings ``n`` and sharing ``patron`` for each licence that several rows of one scrape declare.
 
-    ``check`` must carry the listing coordinates. ``dist`` is the diagonal of the
-    listings' bounding box in metres.
+    ``rows`` are licence check rows with the listing coordinates. ``dist`` is the
+    diagonal of the listings' bounding box in metres.
     """
-    newest = check.agg(F.max("snapshot_date").alias("_newest"))
-    rows = check.join(
-        F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "left_semi"
-    ).where(F.col("license_type") == "hutb")
     per = (
-        rows.groupBy("hutb_num")
+        rows.where(F.col("license_type") == "hutb").groupBy("hutb_num")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_distinct("host_id").alias("hosts"),
@@ -229,8 +225,15 @@ def shared_licence_patterns(check: DataFrame, market: Market = DEFAULT_MARKET) -
         .when(ent <= 1, PATTERNS[4])
         .otherwise(PATTERNS[5])
     )
+    return per.select("hutb_num", "n", patron.alias("patron"))
+
+
+def shared_licence_patterns(check: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Licences declared by two or more listings in the newest scrape, counted per pattern."""
+    newest = check.agg(F.max("snapshot_date").alias("_newest"))
+    rows = check.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "left_semi")
     return (
-        per.groupBy(patron.alias("patron"))
+        licence_patterns(rows, market).groupBy("patron")
         .agg(F.count(F.lit(1)).alias("licencias"), F.sum("n").alias("anuncios"))
         .orderBy("patron")
     )

@@ -17,15 +17,31 @@ from rentwatch.operators.joins import broadcast_if_small
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 
-def wkt_to_geojson(wkt) -> F.Column:
-    """GeoJSON geometry text of a WKT ``POLYGON`` or ``MULTIPOLYGON`` (holes included)."""
+def _wkt_parts(wkt) -> tuple[F.Column, F.Column]:
+    """A WKT geometry's kind in capitals and its coordinates as nested JSON arrays."""
     c = F.col(wkt) if isinstance(wkt, str) else wkt
     kind = F.upper(F.regexp_extract(c, r"^\s*([A-Za-z]+)", 1))
     body = F.regexp_replace(c, r"^\s*[A-Za-z]+\s*", "")
     pairs = F.regexp_replace(body, rf"({_NUM})\s+({_NUM})", "[$1,$2]")
-    nested = F.translate(pairs, "()", "[]")
-    polygon = F.to_json(F.from_json(nested, "array<array<array<double>>>"))
-    multi = F.to_json(F.from_json(nested, "array<array<array<array<double>>>>"))
+    return kind, F.translate(pairs, "()", "[]")
+
+
+_POLYGON = "array<array<array<double>>>"
+
+
+def wkt_polygons(wkt) -> F.Column:
+    """The polygons of a WKT ``POLYGON`` or ``MULTIPOLYGON``: rings of [x, y] points, the outer one first."""
+    kind, nested = _wkt_parts(wkt)
+    return F.when(kind == "POLYGON", F.array(F.from_json(nested, _POLYGON))).when(
+        kind == "MULTIPOLYGON", F.from_json(nested, f"array<{_POLYGON}>")
+    )
+
+
+def wkt_to_geojson(wkt) -> F.Column:
+    """GeoJSON geometry text of a WKT ``POLYGON`` or ``MULTIPOLYGON`` (holes included)."""
+    kind, nested = _wkt_parts(wkt)
+    polygon = F.to_json(F.from_json(nested, _POLYGON))
+    multi = F.to_json(F.from_json(nested, f"array<{_POLYGON}>"))
     return (
         F.when(kind == "POLYGON", F.concat(F.lit('{"type":"Polygon","coordinates":'), polygon, F.lit("}")))
         .when(

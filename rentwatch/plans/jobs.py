@@ -22,13 +22,21 @@ from rentwatch.operators.history import (
     history_apply,
     history_replay,
 )
-from rentwatch.operators.quality import check_grain, mapping_coverage, quality_report, source_freshness
+from rentwatch.operators.quality import (
+    check_grain,
+    check_not_null,
+    check_unique,
+    mapping_coverage,
+    quality_report,
+    source_freshness,
+)
 from rentwatch.plans.pipeline import Pipeline
 from rentwatch.sources import registry as R
 from rentwatch.sources.dwellings import area_features
-from rentwatch.sources.listings import latest_snapshot
+from rentwatch.sources.listings import latest_snapshot, read_csv_snapshots
 from rentwatch.sources.rent import check_cube_contract
 from rentwatch.sources.sinks import (
+    entries,
     newest_version,
     partition_counts,
     publish,
@@ -36,7 +44,7 @@ from rentwatch.sources.sinks import (
     replace_partitions,
     version_path,
 )
-from rentwatch.sources.tables import Workspace
+from rentwatch.sources.tables import Workspace, read_reference_csv
 
 FACT_ORDER = ("barrio_id", "snapshot_date", "listing_id")
 FEEDS_ORDER = ("listings", "rent", "registry", "dwellings")
@@ -118,6 +126,49 @@ def load_dwellings(p: Pipeline, ws: Workspace) -> DataFrame:
     return report
 
 
+def load_landed(spark: SparkSession, landed: str, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """Load landed scrape files into a raw table of text columns, one partition per scrape.
+
+    ``landed`` holds a folder of (gzipped) CSV files for each scrape, named after its
+    date. Columns that a scrape's files lack are NULL there, and blank cells are ``''``.
+    Scrapes are written one by one, each replacing its partition whole, so a load can be
+    repeated or restarted; scrapes no longer landed stay.
+    """
+    for name in entries(spark, landed):
+        try:
+            day = dt.date.fromisoformat(name)
+        except ValueError:
+            continue
+        rows = read_csv_snapshots(spark, [f"{landed}/{name}"])
+        have = {c: F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns}
+        audit = [F.current_timestamp().alias("_loaded_at"), F.lit(day).alias("_snapshot_date")]
+        replace_partitions(rows.select(*have.values(), *audit), path, ["_snapshot_date"])
+    return read_table(spark, path).select(*columns, "_snapshot_date", "_loaded_at")
+
+
+CROSSWALK_SCHEMA = (
+    "airbnb_neighbourhood string, barrio_id string, barrio_label string, distrito_id string, "
+    "distrito_label string, codi_barri int, nom_barri_oficial string, codi_districte int"
+)
+CROSSWALK_KEYS = ("airbnb_neighbourhood", "barrio_id", "barrio_label")
+
+
+def load_crosswalk(spark: SparkSession, csv: str, ws: Workspace) -> DataFrame:
+    """Publish the hand-kept neighbourhood crosswalk, and the results of its checks beside it.
+
+    Failed checks are reported in ``crosswalk_checks``; they change no row.
+    """
+    path = ws.path("area_crosswalk")
+    publish(read_reference_csv(spark, csv, CROSSWALK_SCHEMA), path)
+    stored = read_table(spark, path)
+    tables, name = {"area_crosswalk": stored}, "area_crosswalk"
+    unique = check_unique(tables, [(name, c) for c in CROSSWALK_KEYS])
+    filled = check_not_null(tables, [(name, c) for c in (*CROSSWALK_KEYS, "distrito_id", "distrito_label")])
+    checks = unique.withColumn("rule", F.lit("unique")).unionByName(filled.withColumn("rule", F.lit("not null")))
+    publish(checks, ws.path("crosswalk_checks"))
+    return stored
+
+
 _LOADERS = {
     "listings": load_listings,
     "rent": load_rent,

@@ -18,6 +18,7 @@ from rentwatch.operators import geo as G
 from rentwatch.operators import licences as L
 from rentwatch.operators import quality as Q
 from rentwatch.operators import history as H
+from rentwatch.operators import study as ST
 from rentwatch.operators.history import HISTORY_COLUMNS
 from rentwatch.plans import jobs as J
 from rentwatch.plans.pipeline import Pipeline
@@ -492,3 +493,34 @@ def listing_availability(spark, folder):
     """Share of calendar days open for booking per neighbourhood and scrape (30/90/365 days)."""
     p = _p(spark, folder)
     return A.listing_availability(p.calendar, p.facts)
+
+
+# --- study questions ------------------------------------------------------------------------------
+
+
+def rent_cube_violations_history(spark, folder):
+    return RC.violations_by_load_day(_p(spark, folder).feeds.rent_cubes)
+
+
+def registry_growth_by_case_year(spark, folder):
+    return ST.registry_growth_by_case_year(_p(spark, folder).staged_registry)
+
+
+def calendar_night_changes(spark, folder):
+    p = _p(spark, folder)
+    return ST.calendar_night_changes(p.calendar, p.facts)
+
+
+def rent_pressure_by_barrio(spark, folder):
+    p = _p(spark, folder)
+    return ST.rent_pressure_by_barrio(p.rent_quarter, p.registry_barrio)
+
+
+def inspection_list(spark, folder):
+    p = _p(spark, folder)
+    return ST.inspection_list(p.categories_wide, p.licences, p.market)
+
+
+def neighbourhood_by_position(spark, folder):
+    p = _p(spark, folder)
+    return ST.neighbourhood_by_position(p.facts, p.licences, p.crosswalk, p.feeds.area_shapes)

@@ -27,6 +27,17 @@ LISTING_COLUMNS = (
     "instant_bookable", "license", "loaded_at",
 )
 
+# Columns of landed scrape files that the raw tables hold.
+LANDED_LISTING_COLUMNS = (
+    "id", "listing_url", "scrape_id", "last_scraped", "source", "description", "neighborhood_overview",
+    "picture_url", "host_url", "host_name", "host_about", "host_listings_count", "amenities", "host_id",
+    "name", "host_since", "neighbourhood_cleansed", "neighbourhood_group_cleansed", "latitude", "longitude",
+    "property_type", "room_type", "accommodates", "bedrooms", "beds", "price", "minimum_nights",
+    "maximum_nights", "availability_30", "availability_60", "availability_90", "availability_365",
+    "number_of_reviews", "first_review", "last_review", "review_scores_rating", "instant_bookable", "license",
+)
+LANDED_CALENDAR_COLUMNS = ("listing_id", "date", "available", "minimum_nights", "maximum_nights", "price")
+
 # Raw columns that order rows of one listing and scrape loaded at the same instant.
 TIE_BREAK_COLUMNS = (
     "host_id", "name", "host_since", "neighbourhood_cleansed", "neighbourhood_group_cleansed",

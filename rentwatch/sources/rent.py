@@ -38,6 +38,21 @@ def check_cube_contract(cubes: DataFrame) -> DataFrame:
     )
 
 
+def violations_by_load_day(cubes: DataFrame) -> DataFrame:
+    """Payloads received and rejected on each UTC day of loading, to watch the portal's shape over time."""
+    broken = _violation(F.col("payload")).isNotNull()
+    return cubes.groupBy(utc_date(cubes, "_loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("payloads"), F.count_if(broken).alias("rejected")
+    )
+
+
+def utc_date(df: DataFrame, column: str):
+    """The UTC day of a timestamp whatever the session's time zone; one stored without a zone is in UTC."""
+    if df.schema[column].dataType.typeName() == "timestamp_ntz":
+        return F.to_date(column)
+    return F.to_date(F.to_utc_timestamp(column, F.current_timezone()))
+
+
 def _violation(payload):
     keys = F.json_object_keys(payload)
     v = F.try_parse_json(payload)

@@ -18,14 +18,21 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, on any storage that Spark reads; none if it does not exist."""
+    fs, folder = _folder(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The versions of a published table, and whether each is complete."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return {}
-    names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
-    numbers = [int(n[1:]) for n in names if re.fullmatch(r"v[0-9]{5,}", n)]
+    numbers = [int(n[1:]) for n in entries(spark, path) if re.fullmatch(r"v[0-9]{5,}", n)]
+    fs, _ = _folder(spark, path)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return {n: fs.exists(marker(version_path(path, n), "_SUCCESS")) for n in numbers}
 

@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEEDS = (
     "listing_snapshots",
@@ -33,16 +34,16 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_reference_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A small reference CSV (crosswalk, extracted rows, geometry tables) with a header.
+    """A small hand-kept CSV with a header, as the columns that ``schema`` names.
 
-    Header names are lower-cased; codes are declared as strings in ``schema``
-    so leading zeros survive.
+    Text stays as written, blank cells as ``''`` (NULL in columns of another type);
+    header names match in any case and order. Cells that do not fit their type fail the read.
     """
-    df = spark.read.option("header", True).csv(path)
+    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).fillna("")
     df = df.toDF(*[c.lower() for c in df.columns])
-    cols = [f.split()[0] for f in schema.split(",")]
-    types = [f.split()[1] for f in schema.split(",")]
-    return df.select(*[df[c].cast(t).alias(c) for c, t in zip(cols, types)])
+    fields = [f.split() for f in schema.split(",")]
+    cell = lambda name, kind: df[name] if kind == "string" else F.nullif(df[name], F.lit("")).cast(kind)
+    return df.select(*[cell(name, kind).alias(name) for name, kind in fields])
 
 
 @dataclass(frozen=True)
