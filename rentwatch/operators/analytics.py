@@ -26,6 +26,7 @@ from rentwatch.config import (
 )
 from rentwatch.functions import great_circle_m, growth_pct
 from rentwatch.operators.joins import broadcast_if_small
+from rentwatch.sources.listings import latest_snapshot
 
 SCORECARD_MEASURES = (
     "anuncios",
@@ -87,55 +88,46 @@ def host_concentration(facts: DataFrame, min_listings: int = 10) -> DataFrame:
     return dates.join(share, "snapshot_date", "left")
 
 
-def scrape_ranks(facts: DataFrame) -> DataFrame:
-    """Distinct scrape dates with their 1-based order (a handful of rows)."""
-    dates = facts.select("snapshot_date").distinct()
-    return dates.withColumn("_rank", F.dense_rank().over(Window.orderBy("snapshot_date")))
+def neighbouring_dates(df: DataFrame) -> DataFrame:
+    """Each distinct ``snapshot_date`` with the one before and after it; a row per snapshot, so broadcast."""
+    order = Window.orderBy("snapshot_date")
+    dates = df.select("snapshot_date").distinct()
+    return broadcast_if_small(
+        dates.select(
+            "snapshot_date",
+            F.lag("snapshot_date").over(order).alias("_before"),
+            F.lead("snapshot_date").over(order).alias("_after"),
+        )
+    )
 
 
-def listing_churn(facts: DataFrame) -> DataFrame:
+def listing_churn(facts: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Listings added and removed between consecutive scrapes; NULL for the first.
 
-    One window over each listing's scrape ranks finds, for every presence, whether
+    One window over each listing's scrapes finds, for every presence, whether
     the listing was present in the scrape before (else an addition) and in the
     scrape after (else a removal in that next scrape). A returning listing
-    counts as removed, then added.
+    counts as removed, then added. ``scrapes`` names all scrape dates.
     """
-    ranks = scrape_ranks(facts)
-    # One row per scrape: broadcast with the last rank attached.
-    ranked = ranks.withColumn("_last", F.max("_rank").over(Window.partitionBy()))
-    present = facts.select("listing_id", "snapshot_date").distinct().join(
-        F.broadcast(ranked), "snapshot_date"
-    )
-    w = Window.partitionBy("listing_id").orderBy("_rank")
-    flagged = present.select(
-        "_rank",
-        "_last",
-        F.lag("_rank").over(w).alias("_prev"),
-        F.lead("_rank").over(w).alias("_next"),
-    )
-    added = (
-        flagged.where((F.col("_rank") > 1) & ~F.coalesce(F.col("_prev") == F.col("_rank") - 1, F.lit(False)))
-        .groupBy("_rank")
-        .agg(F.count(F.lit(1)).alias("altas"))
-    )
-    removed = (
-        flagged.where(
-            (F.col("_rank") < F.col("_last"))
-            & ~F.coalesce(F.col("_next") == F.col("_rank") + 1, F.lit(False))
-        )
-        .groupBy((F.col("_rank") + 1).alias("_rank"))
-        .agg(F.count(F.lit(1)).alias("bajas"))
+    dates = neighbouring_dates(scrapes)
+    own = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    seen = facts.select("listing_id", "snapshot_date").distinct().select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(own).alias("_last"),
+        F.lead("snapshot_date").over(own).alias("_next"),
     )
-    first = F.col("_rank") == 1
-    return (
-        ranks.join(added, "_rank", "left")
-        .join(removed, "_rank", "left")
-        .select(
-            "snapshot_date",
-            F.when(~first, F.coalesce(F.col("altas"), F.lit(0).cast("bigint"))).alias("altas"),
-            F.when(~first, F.coalesce(F.col("bajas"), F.lit(0).cast("bigint"))).alias("bajas"),
-        )
+    event = lambda at, added, removed: F.struct(at.alias("at"), added.alias("added"), removed.alias("removed"))
+    added = (~F.col("_last").eqNullSafe(F.col("_before"))).cast("int")
+    removed = (~F.col("_next").eqNullSafe(F.col("_after"))).cast("int")
+    events = seen.join(dates, "snapshot_date").select(
+        F.explode(F.array(event(F.col("snapshot_date"), added, F.lit(0)), event(F.col("_after"), F.lit(0), removed))).alias("e")
+    )
+    counts = events.where("e.at is not null").groupBy(F.col("e.at").alias("snapshot_date")).agg(
+        F.sum("e.added").alias("altas"), F.sum("e.removed").alias("bajas")
+    )
+    compared = F.col("_before").isNotNull()
+    return counts.join(dates, "snapshot_date").select(
+        "snapshot_date", *[F.when(compared, F.col(c)).alias(c) for c in ("altas", "bajas")]
     )
 
 
@@ -228,12 +220,10 @@ def licence_patterns(rows: DataFrame, market: Market = DEFAULT_MARKET) -> DataFr
     return per.select("hutb_num", "n", patron.alias("patron"))
 
 
-def shared_licence_patterns(check: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
-    """Licences declared by two or more listings in the newest scrape, counted per pattern."""
-    newest = check.agg(F.max("snapshot_date").alias("_newest"))
-    rows = check.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "left_semi")
+def shared_licence_patterns(check: DataFrame, scrapes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Licences declared by two or more listings in the newest of all ``scrapes``, counted per pattern."""
     return (
-        licence_patterns(rows, market).groupBy("patron")
+        licence_patterns(latest_snapshot(check, scrapes=scrapes), market).groupBy("patron")
         .agg(F.count(F.lit(1)).alias("licencias"), F.sum("n").alias("anuncios"))
         .orderBy("patron")
     )

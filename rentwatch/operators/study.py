@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import CAT_NONEXISTENT, DEFAULT_MARKET, PATTERNS, Market
-from rentwatch.operators.analytics import licence_patterns
+from rentwatch.operators.analytics import licence_patterns, neighbouring_dates
 from rentwatch.operators.geo import wkt_polygons
 from rentwatch.operators.joins import broadcast_if_small
 from rentwatch.operators.licences import EVIDENCE_BROADCAST_ROWS
+from rentwatch.sources.listings import latest_snapshot
 
 # Height of the horizontal strips that polygon edges are filed under, in degrees (about 100 m).
 STRIP = 0.001
@@ -22,19 +23,6 @@ STRIP = 0.001
 EDGE_TOLERANCE = 1e-9
 
 
-def _neighbouring_dates(df: DataFrame) -> DataFrame:
-    """Each distinct ``snapshot_date`` with the one before and after it; a row per snapshot, so broadcast."""
-    order = Window.orderBy("snapshot_date")
-    dates = df.select("snapshot_date").distinct()
-    return broadcast_if_small(
-        dates.select(
-            "snapshot_date",
-            F.lag("snapshot_date").over(order).alias("_before"),
-            F.lead("snapshot_date").over(order).alias("_after"),
-        )
-    )
-
-
 def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
     """Case files held, added, returned and removed at each register snapshot, by the year they were opened.
 
@@ -45,7 +33,7 @@ def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
     cases = staged.select("expediente", "snapshot_date").distinct()
     own = Window.partitionBy("expediente").orderBy("snapshot_date")
     year = F.nullif(F.regexp_extract("expediente", r"^[0-9]{2}-([0-9]{4})-[0-9]+\z", 1), F.lit("")).cast("int")
-    seen = cases.join(_neighbouring_dates(cases), "snapshot_date").select(
+    seen = cases.join(neighbouring_dates(cases), "snapshot_date").select(
         "snapshot_date",
         "_before",
         "_after",
@@ -70,7 +58,7 @@ def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
         *[F.sum(f"e.{c}").alias(c) for c in ("held", "new", "back", "gone")]
     )
     compared = F.col("_before").isNotNull()
-    return counts.join(_neighbouring_dates(cases), "snapshot_date").select(
+    return counts.join(neighbouring_dates(cases), "snapshot_date").select(
         "snapshot_date",
         "anio",
         F.col("held").alias("expedientes"),
@@ -93,7 +81,7 @@ def calendar_night_changes(calendar: DataFrame, facts: DataFrame) -> DataFrame:
     pairs = (
         nights.withColumn("_last", F.lag("snapshot_date").over(own))
         .withColumn("was_open", F.lag("open").over(own))
-        .join(_neighbouring_dates(calendar), "snapshot_date")
+        .join(neighbouring_dates(calendar), "snapshot_date")
         .where(F.col("_last") == F.col("_before"))
     )
     per_listing = pairs.groupBy("listing_id", "snapshot_date").agg(
@@ -144,13 +132,13 @@ def rent_pressure_by_barrio(rent_quarter: DataFrame, registry_barrio: DataFrame)
     )
 
 
-def inspection_list(categories: DataFrame, licences: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+def inspection_list(categories: DataFrame, licences: DataFrame, scrapes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Listings of the newest scrape whose licence number is impossible, has lapsed, or is shared by hosts at one site.
 
-    ``categories`` are licence check rows with their compliance category and coordinates.
+    ``categories`` are licence check rows with their compliance category and coordinates;
+    ``scrapes`` names all scrape dates.
     """
-    newest = categories.agg(F.max("snapshot_date").alias("_newest"))
-    rows = categories.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "left_semi")
+    rows = latest_snapshot(categories, scrapes=scrapes)
     shared = licence_patterns(rows, market).where(F.col("patron") == PATTERNS[3]).select("hutb_num", F.lit(True).alias("_shared"))
     first_held = licences.groupBy("hutb_num").agg(F.min("snapshot_date").alias("_first_held"))
     evidence = first_held.join(shared, "hutb_num", "full")

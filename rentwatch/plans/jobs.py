@@ -330,7 +330,7 @@ def apply_history(listings: DataFrame, store: HistoryStore, at: dt.date | None =
 
 def run_quality(p: Pipeline, ws: Workspace, raise_on_failure: bool = True) -> DataFrame:
     """Evaluate every declared assertion, write the report, then fail if any failed."""
-    coverage = mapping_coverage(latest_snapshot(p.listings), p.crosswalk)
+    coverage = mapping_coverage(latest_snapshot(p.listings, scrapes=p.scrapes), p.crosswalk)
     report = quality_report(p.spark, p.quality_tables(), coverage)
     path = ws.path("quality_report")
     publish(report, path)

@@ -7,6 +7,7 @@ models shares their plans; nothing runs until an action or a write.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ class Pipeline:
         """
         read = self.spark.read.parquet
         self.__dict__["listings"] = read(root.path("listing_snapshot_load")).select(*S.LISTING_COLUMNS)
+        self.__dict__["scrapes"] = self.listings.select("snapshot_date")
         self.__dict__["calendar"] = read(root.path("calendar_snapshot_load"))
         self.__dict__["rent_rows"] = read(root.path("rent_cube_load"))
         self.__dict__["registry_rows"] = read(root.path("registry_file_load"))
@@ -64,6 +66,11 @@ class Pipeline:
     def listings(self) -> DataFrame:
         return S.stage_listings(self.feeds.listing_snapshots)
 
+    @cached_property
+    def scrapes(self) -> DataFrame:
+        """The scrape date of every listing row, read without staging the listings."""
+        return self.feeds.listing_snapshots.select(F.col("_snapshot_date").alias("snapshot_date"))
+
     @cached_property
     def calendar(self) -> DataFrame:
         return S.stage_calendar(self.feeds.calendar_days)
@@ -160,7 +167,7 @@ class Pipeline:
     @cached_property
     def as_of(self) -> DataFrame:
         """One row per scrape date; checkpointed because the licence check joins it twice."""
-        return RM.registry_as_of(self.facts, self.licences).checkpoint(eager=True)
+        return RM.registry_as_of(self.scrapes, self.licences).checkpoint(eager=True)
 
     @cached_property
     def district_dwellings(self) -> DataFrame:
@@ -243,27 +250,45 @@ class Pipeline:
 
     # --- quality ------------------------------------------------------------------------
 
-    def quality_tables(self) -> dict[str, DataFrame]:
-        """Every table named by the declared assertions."""
-        return {
-            "listing_snapshot_load": self.listings,
-            "calendar_snapshot_load": self.calendar,
-            "staged_rent": self.staged_rent,
-            "staged_registry": self.staged_registry,
-            "dwelling_count_load": self.staged_dwellings,
-            "registry_located": self.located,
-            "geography_dimension": self.geography,
-            "property_type_dimension": self.property_types,
-            "date_dimension": self.dates,
-            "rent_quarter": self.rent_quarter,
-            "listing_facts": self.facts,
-            "price_changes": self.price_changes,
-            "barrio_quarter_mart": self.mart,
-            "registry_licences": self.licences,
-            "listing_licence_check": self.licence_check,
-            "registry_barrio": self.registry_barrio,
-            "district_dwellings": self.district_dwellings,
-            "rent_district_quarter": self.rent_district_quarter,
-            "area_crosswalk": self.crosswalk,
-            "listing_history_replay": self.history,
-        }
+    def quality_tables(self) -> Mapping[str, DataFrame]:
+        """Every table named by the declared assertions, built when it is first asked for."""
+        return _Tables(self)
+
+
+# Tables that assertions name, and the pipeline's attributes that build them.
+_CHECKED = {
+    "listing_snapshot_load": "listings",
+    "calendar_snapshot_load": "calendar",
+    "staged_rent": "staged_rent",
+    "staged_registry": "staged_registry",
+    "dwelling_count_load": "staged_dwellings",
+    "registry_located": "located",
+    "geography_dimension": "geography",
+    "property_type_dimension": "property_types",
+    "date_dimension": "dates",
+    "rent_quarter": "rent_quarter",
+    "listing_facts": "facts",
+    "price_changes": "price_changes",
+    "barrio_quarter_mart": "mart",
+    "registry_licences": "licences",
+    "listing_licence_check": "licence_check",
+    "registry_barrio": "registry_barrio",
+    "district_dwellings": "district_dwellings",
+    "rent_district_quarter": "rent_district_quarter",
+    "area_crosswalk": "crosswalk",
+    "listing_history_replay": "history",
+}
+
+
+class _Tables(Mapping):
+    def __init__(self, pipeline: Pipeline):
+        self._pipeline = pipeline
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self._pipeline, _CHECKED[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(_CHECKED)
+
+    def __len__(self) -> int:
+        return len(_CHECKED)

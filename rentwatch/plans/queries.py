@@ -107,7 +107,8 @@ def ingest_entry(spark, folder, only: str | None = None):
 
 
 def latest_listing_snapshot(spark, folder, at=None):
-    return latest_snapshot(_p(spark, folder).listings, at=at).select(
+    p = _p(spark, folder)
+    return latest_snapshot(p.listings, at=at, scrapes=p.scrapes).select(
         "listing_id", "snapshot_date", "host_id", "neighbourhood", "room_type", "price",
         "minimum_nights", "license",
     )
@@ -254,7 +255,8 @@ def unregistered_licence_summary(spark, folder):
 
 
 def shared_licence_patterns(spark, folder):
-    return A.shared_licence_patterns(_p(spark, folder).check_wide)
+    p = _p(spark, folder)
+    return A.shared_licence_patterns(p.check_wide, p.scrapes)
 
 
 # --- supply -----------------------------------------------------------------------------------
@@ -273,7 +275,8 @@ def host_concentration(spark, folder):
 
 
 def listing_churn(spark, folder):
-    return A.listing_churn(_p(spark, folder).facts)
+    p = _p(spark, folder)
+    return A.listing_churn(p.facts, p.scrapes)
 
 
 # --- scorecards and series --------------------------------------------------------------------
@@ -415,7 +418,7 @@ def source_freshness(spark, folder, now: dt.datetime = FRESHNESS_NOW):
 
 def mapping_coverage(spark, folder):
     p = _p(spark, folder)
-    return Q.mapping_coverage(latest_snapshot(p.listings), p.crosswalk)
+    return Q.mapping_coverage(latest_snapshot(p.listings, scrapes=p.scrapes), p.crosswalk)
 
 
 def quality_report(spark, folder):
@@ -518,7 +521,7 @@ def rent_pressure_by_barrio(spark, folder):
 
 def inspection_list(spark, folder):
     p = _p(spark, folder)
-    return ST.inspection_list(p.categories_wide, p.licences, p.market)
+    return ST.inspection_list(p.categories_wide, p.licences, p.scrapes, p.market)
 
 
 def neighbourhood_by_position(spark, folder):

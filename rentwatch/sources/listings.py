@@ -139,13 +139,14 @@ def stage_calendar(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date", at=None) -> DataFrame:
+def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date", at=None, scrapes: DataFrame | None = None) -> DataFrame:
     """Rows at the table-wide greatest ``date_col``, or at the given date.
 
     The maximum is a one-row aggregate broadcast back in a semi join, so the
-    filter never gathers rows on the driver.
+    filter never gathers rows on the driver. It is taken from ``scrapes`` if given, a
+    cheaper table with the same dates, so that ``df`` is not computed twice.
     """
     if at is not None:
         return df.where(F.col(date_col) == F.lit(at).cast("date"))
-    newest = df.agg(F.max(date_col).alias("_newest"))
+    newest = (df if scrapes is None else scrapes).agg(F.max(date_col).alias("_newest"))
     return df.join(F.broadcast(newest), F.col(date_col) == F.col("_newest"), "left_semi")

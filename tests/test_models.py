@@ -31,7 +31,7 @@ def test_churn_counts_returning_listing(spark):
     facts = spark.createDataFrame(
         [(1, D1), (2, D1), (1, D2), (3, D2), (1, D3), (2, D3), (2, D3)], "listing_id bigint, snapshot_date date"
     )
-    got = {r.snapshot_date: (r.altas, r.bajas) for r in A.listing_churn(facts).collect()}
+    got = {r.snapshot_date: (r.altas, r.bajas) for r in A.listing_churn(facts, facts).collect()}
     assert got == {D1: (None, None), D2: (1, 1), D3: (1, 1)}
 
 

@@ -95,7 +95,8 @@ def test_inspection_list_flags(spark):
         row(8, 20, "x", False, 1, D[2]),  # an older scrape
     ]
     licences = spark.createDataFrame([(D[0], 20), (D[2], 30), (D[2], 50), (D[3], 70)], "snapshot_date date, hutb_num long")
-    found = S.inspection_list(spark.createDataFrame(checked, schema), licences)
+    checked = spark.createDataFrame(checked, schema)
+    found = S.inspection_list(checked, licences, checked)
     assert {r.listing_id: (r.inexistente, r.dado_de_baja, r.compartido) for r in found.collect()} == {
         1: (True, False, False), 2: (False, True, False), 3: (False, False, True), 4: (False, False, True),
     }
