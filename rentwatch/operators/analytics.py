@@ -558,35 +558,19 @@ def rent_quantile_classes(
 # --- detail --------------------------------------------------------------------
 
 
-def listing_detail(
-    check: DataFrame,
-    listings: DataFrame,
-    facts: DataFrame,
-    geo: DataFrame,
-    categories: DataFrame,
-    at: dt.date = DEFAULT_MARKET.detail_at,
-) -> DataFrame:
+def listing_detail(checked: DataFrame, geo: DataFrame, at: dt.date = DEFAULT_MARKET.detail_at) -> DataFrame:
     """One wide row per located listing of the scrape ``at``.
 
-    ``check`` rows carry the fact coordinates; ``categories`` is the category
-    per (listing_id, snapshot_date). Host portfolio sizes are one aggregate per
-    host, joined back on ``host_id``.
+    ``checked`` are licence check rows with their category, one per listing and
+    scrape. The scrape's rows are stored once: the listings of each host are counted
+    over all of them, and joined back by broadcast while the hosts are few.
     """
-    d = _date(at)
-    rows = check.where((F.col("snapshot_date") == d) & F.col("latitude").isNotNull())
-    names = listings.where(F.col("snapshot_date") == d).select("listing_id", "name", "price")
-    cats = categories.where(F.col("snapshot_date") == d).select("listing_id", "categoria")
-    hosts = (
-        facts.where((F.col("snapshot_date") == d) & F.col("host_id").isNotNull())
-        .groupBy("host_id")
-        .agg(F.count(F.lit(1)).alias("anuncios_host"))
-    )
-    labels = geo.select("barrio_id", "barrio_label")
+    rows = checked.where(F.col("snapshot_date") == _date(at)).checkpoint(eager=True)
+    hosts = rows.where(F.col("host_id").isNotNull()).groupBy("host_id").agg(F.count(F.lit(1)).alias("anuncios_host"))
     return (
-        rows.join(names, "listing_id", "left")
-        .join(broadcast_if_small(labels), "barrio_id", "left")
-        .join(cats, "listing_id", "left")
-        .join(hosts, "host_id", "left")
+        rows.where(F.col("latitude").isNotNull())
+        .join(broadcast_if_small(geo.select("barrio_id", "barrio_label")), "barrio_id", "left")
+        .join(broadcast_if_small(hosts), "host_id", "left")
         .select(
             "listing_id", "latitude", "longitude", "name", "barrio_label", "room_type",
             "accommodates", "minimum_nights", "price", "license", "hutb_num",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentwatch.functions import format_measure, html_escape
+from rentwatch.functions import format_measure, html_escape, short_license
 from rentwatch.operators.joins import broadcast_if_small
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -103,15 +103,11 @@ def choropleth_features(geometries: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.select("tipus", "codi", feature.alias("feature"))
 
 
-def listing_point_features(
-    detail: DataFrame, short_texts: DataFrame, link_base: str = "https://www.airbnb.com/rooms/"
-) -> DataFrame:
+def listing_point_features(detail: DataFrame, link_base: str = "https://www.airbnb.com/rooms/") -> DataFrame:
     """One GeoJSON point per located listing, layered by compliance category.
 
-    ``short_texts`` is (listing_id, licencia_corta) for the same scrape.
     Listings with a declared licence number carry five more register properties.
     """
-    rows = detail.join(short_texts, "listing_id", "left")
     label = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.col("listing_id").cast("string"))
     anchor = F.concat(
         F.lit("<a href='" + link_base),
@@ -127,7 +123,7 @@ def listing_point_features(
         format_measure("price", " $").alias("Precio/noche"),
         format_measure("minimum_nights").alias("Noches mín."),
         format_measure("accommodates").alias("Plazas"),
-        F.col("licencia_corta").alias("Licencia"),
+        short_license(F.col("license")).alias("Licencia"),
         F.col("categoria").alias("Situación"),
         format_measure("anuncios_host").alias("Anuncios del host"),
     ]
@@ -150,7 +146,7 @@ def listing_point_features(
     feature = F.concat(
         F.lit('{"type":"Feature","geometry":'), point, F.lit(',"properties":'), props, F.lit("}")
     )
-    return rows.select("listing_id", F.col("categoria").alias("layer"), feature.alias("feature"))
+    return detail.select("listing_id", F.col("categoria").alias("layer"), feature.alias("feature"))
 
 
 def write_area_collections(features: DataFrame, layer_col: str, path: str) -> None:

@@ -30,6 +30,9 @@ CHECK_COLUMNS = (
     "n_anuncios_misma_licencia", "n_hosts_misma_licencia",
 )
 
+# Listing columns that the check keeps for the reports built on it.
+CARRIED_COLUMNS = ("latitude", "longitude", "name", "price")
+
 
 def licence_type_classes(listings: DataFrame) -> DataFrame:
     """Licence number (first ``HUTB[-]digits`` anywhere) and six-way licence type."""
@@ -73,7 +76,7 @@ def listing_licence_check(
 ) -> DataFrame:
     """Each listing row's declared licence against the register in force.
 
-    ``rows`` are listing facts with ``room_type``, ``hutb_num`` and
+    ``rows`` are listing facts with ``room_type``, ``name``, ``hutb_num`` and
     ``license_type``. The register evidence and the sharing counts are first
     combined into one table keyed by (snapshot_date, hutb_num), one row per
     key, and joined to the listing rows once, by broadcast while that table is
@@ -141,9 +144,7 @@ def listing_licence_check(
         F.when(found, F.col("_r_plazas")).alias("hutb_plazas_registro"),
         F.coalesce(F.col("n_anuncios"), F.lit(0).cast("bigint")).alias("n_anuncios_misma_licencia"),
         F.coalesce(F.col("n_hosts"), F.lit(0).cast("bigint")).alias("n_hosts_misma_licencia"),
-        # Carried for later joins (coordinates), dropped by callers that publish.
-        "latitude",
-        "longitude",
+        *CARRIED_COLUMNS,
     )
 
 

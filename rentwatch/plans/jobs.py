@@ -30,7 +30,8 @@ from rentwatch.operators.quality import (
     quality_report,
     source_freshness,
 )
-from rentwatch.plans.pipeline import Pipeline
+from rentwatch.plans.pipeline import STUDY_MODELS, Pipeline
+from rentwatch.plans.reports import STUDY
 from rentwatch.sources import registry as R
 from rentwatch.sources.dwellings import area_features
 from rentwatch.sources.listings import latest_snapshot, read_csv_snapshots
@@ -275,6 +276,37 @@ def late_scrapes(facts: DataFrame, path: str) -> DataFrame:
     )
 
 
+# --- study reports ---------------------------------------------------------------
+
+
+def publish_study_models(p: Pipeline, ws: Workspace) -> None:
+    """Store every model that the study's reports read."""
+    publish_facts(p, ws)
+    order = {"categories_wide": ["snapshot_date", "listing_id"]}
+    for model, table in STUDY_MODELS.items():
+        if model != "facts":
+            publish(getattr(p, model), ws.path(table), sort_by=order.get(model, ()))
+
+
+def publish_study_reports(p: Pipeline, ws: Workspace) -> DataFrame:
+    """Refresh the study's models, then run each of its reports on them and store it.
+
+    All feeds that the reports need are loaded and all models stored before the first
+    report, so the reports agree with one another. Returns the rows of each stored
+    report; a rerun replaces them.
+    """
+    for load in (load_listing_table, load_rent, load_registry, load_dwellings):
+        load(p, ws)
+    publish_study_models(Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws), ws)
+    stored = Pipeline(p.spark, p.folder, p.market).use_stored_models(ws)
+    counts = []
+    for report in STUDY:
+        path = ws.path(f"reports/{report.__name__}")
+        publish(report(stored), path)
+        counts.append((report.__name__, read_table(p.spark, path).count()))
+    return p.spark.createDataFrame(counts, "report string, row_count bigint")
+
+
 # --- history ------------------------------------------------------------------------
 
 
@@ -349,16 +381,9 @@ def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_fai
     """
     ingest(p, ws)
     p = Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws)
-    publish_facts(p, ws)
+    publish_study_models(p, ws)
     publish_mart(p, ws)
-    publish(p.licence_check, ws.path("listing_licence_check"), sort_by=["snapshot_date", "listing_id"])
     publish(p.located, ws.path("registry_located"))
-    publish(p.licences, ws.path("registry_licences"))
-    publish(p.registry_barrio, ws.path("registry_barrio"))
-    publish(p.rent_quarter, ws.path("rent_quarter"))
-    publish(p.rent_district_quarter, ws.path("rent_district_quarter"))
-    publish(p.district_dwellings, ws.path("district_dwellings"))
-    publish(p.geography, ws.path("geography_dimension"))
     publish(p.property_types, ws.path("property_type_dimension"))
     publish(p.price_changes, ws.path("price_changes"))
     replay_history(p.listings, HistoryStore(ws))
@@ -370,5 +395,6 @@ def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_fai
         now,
     )
     publish(freshness, ws.path("source_freshness"))
-    run_quality(p, ws, raise_on_failure=raise_on_failure)
+    stored = Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws).use_stored_models(ws)
+    run_quality(stored, ws, raise_on_failure=raise_on_failure)
     return read_table(p.spark, ws.path("source_freshness"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.operators import analytics as A
+from rentwatch.operators import geo as G
 from rentwatch.operators import licences as L
 from rentwatch.operators import models as M
 from rentwatch.operators import registry_models as RM
@@ -23,8 +24,37 @@ from rentwatch.sources import dwellings as D
 from rentwatch.sources import listings as S
 from rentwatch.sources import registry as R
 from rentwatch.sources import rent as RC
+from rentwatch.sources.sinks import is_stored, read_table
 from rentwatch.sources.tables import Feeds, checkpoint_root
 
+# The pipeline's attributes that a load or a refresh stores, and their tables.
+_STAGED = {
+    "listings": "listing_snapshot_load",
+    "calendar": "calendar_snapshot_load",
+    "rent_rows": "rent_cube_load",
+    "registry_rows": "registry_file_load",
+    "staged_dwellings": "dwelling_count_load",
+}
+STUDY_MODELS = {
+    "crosswalk": "area_crosswalk",
+    "geography": "geography_dimension",
+    "facts": "listing_facts",
+    "licences": "registry_licences",
+    "registry_barrio": "registry_barrio",
+    "categories_wide": "listing_licence_check",
+    "rent_quarter": "rent_quarter",
+    "rent_district_quarter": "rent_district_quarter",
+    "district_dwellings": "district_dwellings",
+    "areas": "area_geojson",
+}
+STORED_MODELS = STUDY_MODELS | {
+    "mart": "barrio_quarter_mart",
+    "located": "registry_located",
+    "property_types": "property_type_dimension",
+    "price_changes": "price_changes",
+    "history": "listing_history",
+}
+
 
 class Pipeline:
     """All models of one market, built from the raw feeds in ``folder``."""
@@ -43,19 +73,35 @@ class Pipeline:
         ``root`` is a workspace holding ``listing_snapshot_load``,
         ``calendar_snapshot_load``, ``rent_cube_load``, ``registry_file_load``
         and ``dwelling_count_load``. Every model built afterwards starts from
-        those columnar tables, so each raw feed is parsed once per run.
+        those columnar tables, so each raw feed is parsed once per run. A feed
+        without its table is still staged from its raw rows.
         """
-        read = self.spark.read.parquet
-        self.__dict__["listings"] = read(root.path("listing_snapshot_load")).select(*S.LISTING_COLUMNS)
-        self.__dict__["scrapes"] = self.listings.select("snapshot_date")
-        self.__dict__["calendar"] = read(root.path("calendar_snapshot_load"))
-        self.__dict__["rent_rows"] = read(root.path("rent_cube_load"))
-        self.__dict__["registry_rows"] = read(root.path("registry_file_load"))
-        self.__dict__["staged_dwellings"] = read(root.path("dwelling_count_load")).withColumnRenamed(
-            "snapshot_date", "periodo"
-        )
+        self._read_stored(root, _STAGED)
+        if "staged_dwellings" in self.__dict__:
+            self.__dict__["staged_dwellings"] = self.staged_dwellings.withColumnRenamed("snapshot_date", "periodo")
+        if "listings" in self.__dict__:
+            self.__dict__["listings"] = self.listings.select(*S.LISTING_COLUMNS)
+            self.__dict__["scrapes"] = self.listings.select("snapshot_date")
+        return self
+
+    def use_stored_models(self, root) -> "Pipeline":
+        """Read the models that a refresh stored in the workspace ``root``, instead of building them.
+
+        Reports and checks then start from published tables. A model without its
+        table is still built.
+        """
+        self._read_stored(root, STORED_MODELS)
+        if "facts" in self.__dict__:
+            self.__dict__["scrapes"] = self.facts.select("snapshot_date")
+        if "categories_wide" in self.__dict__:
+            self.__dict__["check_wide"] = self.categories_wide.drop("categoria", "irregular")
         return self
 
+    def _read_stored(self, root, tables: Mapping[str, str]) -> None:
+        for attribute, table in tables.items():
+            if is_stored(self.spark, root.path(table)):
+                self.__dict__[attribute] = read_table(self.spark, root.path(table))
+
     # --- staging ---------------------------------------------------------------
 
     @cached_property
@@ -120,7 +166,7 @@ class Pipeline:
     @cached_property
     def facts_wide(self) -> DataFrame:
         """Facts with the staged room type and licence classes, for the licence check."""
-        return L.with_licence(M.listing_facts(self.listings, self.crosswalk, extra=("room_type",)))
+        return L.with_licence(M.listing_facts(self.listings, self.crosswalk, extra=("room_type", "name")))
 
     # --- rent ---------------------------------------------------------------------
 
@@ -185,7 +231,7 @@ class Pipeline:
 
     @cached_property
     def check_wide(self) -> DataFrame:
-        """Licence check rows plus the listing coordinates."""
+        """Licence check rows plus the listing's coordinates, name and price."""
         return L.listing_licence_check(self.facts_wide, self.as_of, self.licences, self.market)
 
     @cached_property
@@ -231,15 +277,9 @@ class Pipeline:
     def history(self) -> DataFrame:
         return history_replay(self.listings)
 
-    def detail(self, at=None) -> DataFrame:
-        return A.listing_detail(
-            self.check_wide,
-            self.listings,
-            self.facts,
-            self.geography,
-            self.categories,
-            at or self.market.detail_at,
-        )
+    @cached_property
+    def areas(self) -> DataFrame:
+        return G.area_geojson(self.feeds.area_shapes)
 
     def short_licences(self) -> DataFrame:
         from rentwatch.functions import short_license

@@ -21,6 +21,7 @@ from rentwatch.operators import history as H
 from rentwatch.operators import study as ST
 from rentwatch.operators.history import HISTORY_COLUMNS
 from rentwatch.plans import jobs as J
+from rentwatch.plans import reports as RP
 from rentwatch.plans.pipeline import Pipeline
 from rentwatch.sources import registry as R
 from rentwatch.sources import rent as RC
@@ -216,7 +217,7 @@ def registry_as_of(spark, folder):
 
 
 def registry_trend(spark, folder):
-    return A.registry_trend(_p(spark, folder).registry_barrio)
+    return RP.registry_trend(_p(spark, folder))
 
 
 def district_dwellings(spark, folder):
@@ -242,12 +243,11 @@ def compliance_categories(spark, folder):
 
 
 def category_mix(spark, folder):
-    return A.category_mix(_p(spark, folder).categories)
+    return RP.category_mix(_p(spark, folder))
 
 
 def category_transitions(spark, folder):
-    p = _p(spark, folder)
-    return A.category_transitions(spark, p.categories)
+    return RP.category_transitions(_p(spark, folder))
 
 
 def unregistered_licence_summary(spark, folder):
@@ -255,15 +255,14 @@ def unregistered_licence_summary(spark, folder):
 
 
 def shared_licence_patterns(spark, folder):
-    p = _p(spark, folder)
-    return A.shared_licence_patterns(p.check_wide, p.scrapes)
+    return RP.shared_licence_patterns(_p(spark, folder))
 
 
 # --- supply -----------------------------------------------------------------------------------
 
 
 def supply_summary(spark, folder):
-    return A.supply_summary(_p(spark, folder).facts)
+    return RP.supply_summary(_p(spark, folder))
 
 
 def approx_supply_summary(spark, folder):
@@ -271,55 +270,50 @@ def approx_supply_summary(spark, folder):
 
 
 def host_concentration(spark, folder):
-    return A.host_concentration(_p(spark, folder).facts)
+    return RP.host_concentration(_p(spark, folder))
 
 
 def listing_churn(spark, folder):
-    p = _p(spark, folder)
-    return A.listing_churn(p.facts, p.scrapes)
+    return RP.listing_churn(_p(spark, folder))
 
 
 # --- scorecards and series --------------------------------------------------------------------
 
 
 def barrio_scorecard(spark, folder):
-    return _p(spark, folder).scorecard
+    return RP.barrio_scorecard(_p(spark, folder))
 
 
 def scorecard_rank_correlation(spark, folder):
-    return A.scorecard_rank_correlation(_p(spark, folder).scorecard)
+    return RP.scorecard_rank_correlation(_p(spark, folder))
 
 
 def district_scorecard(spark, folder):
-    p = _p(spark, folder)
-    return A.district_scorecard(
-        p.categories_wide, p.geography, p.rent_district_quarter, p.registry_barrio,
-        p.district_dwellings, p.market,
-    )
+    return RP.district_scorecard(_p(spark, folder))
 
 
 def rent_growth_before_after(spark, folder):
-    return _p(spark, folder).growth
+    return RP.rent_growth_before_after(_p(spark, folder))
 
 
 def top_rent_barrios(spark, folder):
-    return A.top_rent_barrios(_p(spark, folder).growth)
+    return RP.top_rent_barrios(_p(spark, folder))
 
 
 def top_seasonal_barrios(spark, folder):
-    return A.top_seasonal_barrios(_p(spark, folder).scorecard)
+    return RP.top_seasonal_barrios(_p(spark, folder))
 
 
 def macro_series(spark, folder):
-    return _p(spark, folder).macro
+    return RP.macro_series(_p(spark, folder))
 
 
 def rebased_series(spark, folder):
-    return A.rebased_series(_p(spark, folder).macro)
+    return RP.rebased_series(_p(spark, folder))
 
 
 def series_endpoints(spark, folder):
-    return A.series_endpoints(_p(spark, folder).macro)
+    return RP.series_endpoints(_p(spark, folder))
 
 
 def rent_quantile_classes(spark, folder):
@@ -330,26 +324,24 @@ def rent_quantile_classes(spark, folder):
 
 
 def area_geojson(spark, folder):
-    return G.area_geojson(_p(spark, folder).feeds.area_shapes)
+    return _p(spark, folder).areas
 
 
 def choropleth_features(spark, folder):
     p, ws = _p(spark, folder), Workspace.fresh(spark)
-    feats = G.choropleth_features(G.area_geojson(p.feeds.area_shapes), p.quantile_classes)
+    feats = RP.choropleth_features(p)
     G.write_area_collections(feats, "tipus", ws.path("choropleth"))
     return feats
 
 
 def listing_detail(spark, folder):
-    return _p(spark, folder).detail()
+    return RP.listing_detail(_p(spark, folder))
 
 
 def listing_point_features(spark, folder, link_base: str = "https://www.airbnb.com/rooms/"):
     """Writes one newline-delimited GeoJSON folder per category and returns the features."""
     p, ws = _p(spark, folder), Workspace.fresh(spark)
-    at = F.lit(p.market.detail_at).cast("date")
-    short = p.short_licences().where(F.col("snapshot_date") == at).drop("snapshot_date")
-    feats = G.listing_point_features(p.detail(), short, link_base)
+    feats = G.listing_point_features(RP.listing_detail(p), link_base)
     G.write_feature_sequence(feats, "layer", ws.path("listing_points"))
     return feats
 
@@ -527,3 +519,8 @@ def inspection_list(spark, folder):
 def neighbourhood_by_position(spark, folder):
     p = _p(spark, folder)
     return ST.neighbourhood_by_position(p.facts, p.licences, p.crosswalk, p.feeds.area_shapes)
+
+
+def study_reports_publish(spark, folder):
+    """Runs the whole study on the models of one refresh; the rows of each report it stored."""
+    return J.publish_study_reports(_p(spark, folder), Workspace.fresh(spark))

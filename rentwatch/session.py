@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     # Dates and load times are UTC wall-clock values.
     "spark.sql.session.timeZone": "UTC",
+    # Long-running streams checkpoint every micro-batch; drop copies no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

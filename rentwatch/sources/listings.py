@@ -38,7 +38,7 @@ LANDED_LISTING_COLUMNS = (
 )
 LANDED_CALENDAR_COLUMNS = ("listing_id", "date", "available", "minimum_nights", "maximum_nights", "price")
 
-# Raw columns that order rows of one listing and scrape loaded at the same instant.
+# Raw columns whose digest orders rows of one listing and scrape loaded at the same instant.
 TIE_BREAK_COLUMNS = (
     "host_id", "name", "host_since", "neighbourhood_cleansed", "neighbourhood_group_cleansed",
     "latitude", "longitude", "property_type", "room_type", "accommodates", "bedrooms", "beds",
@@ -94,12 +94,13 @@ def stage_listings(raw: DataFrame) -> DataFrame:
     columns used downstream are read from the wide scrape.
     """
     # Keep the latest load of each (listing, scrape); rows loaded at the same
-    # instant are ordered by their raw text so the choice is reproducible.
-    keyed = raw.withColumn("_listing_id", strict_long(F.col("id"), "listing id"))
-    order = [F.col("_loaded_at").desc()] + [
-        _raw(raw, c).asc_nulls_first() for c in TIE_BREAK_COLUMNS
-    ]
-    latest = Window.partitionBy("_listing_id", "_snapshot_date").orderBy(*order)
+    # instant are ordered by a digest of their raw text, so the choice is
+    # reproducible and only the digest is shuffled for it.
+    cells = [F.coalesce(_raw(raw, c), F.lit("\x02")) for c in TIE_BREAK_COLUMNS]
+    keyed = raw.withColumn("_listing_id", strict_long(F.col("id"), "listing id")).withColumn(
+        "_digest", F.md5(F.concat_ws("\x01", *cells))
+    )
+    latest = Window.partitionBy("_listing_id", "_snapshot_date").orderBy(F.col("_loaded_at").desc(), "_digest")
     raw = keyed.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
     typed = raw.select(
         F.col("_listing_id").alias("listing_id"),

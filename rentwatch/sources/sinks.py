@@ -93,6 +93,16 @@ def publish(
     return target
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a table: a complete version, or committed partitions.
+
+    A write that failed leaves at most folders that begin with ``_`` or ``.``, or an
+    incomplete version.
+    """
+    names = [n for n in entries(spark, path) if n[0] not in "_."]
+    return newest_version(spark, path) is not None or any("=" in n for n in names)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table: its newest complete version if it was published."""
     newest = newest_version(spark, path)

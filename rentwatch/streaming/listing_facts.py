@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentwatch.operators.history import price_changes
 from rentwatch.sources.listings import stage_listings
 from rentwatch.sources.sinks import read_table, replace_partitions
-from rentwatch.streaming.upsert import latest_per_key, table_exists, upsert_partitions
+from rentwatch.streaming.upsert import latest_per_key, upsert_partitions
 from rentwatch.operators.joins import broadcast_if_small
 
 STREAM_FACT_COLUMNS = (
@@ -22,8 +22,12 @@ STREAM_FACT_COLUMNS = (
 PRICE_BUCKETS = 64
 
 
-def listing_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """Raw listing rows arriving as Parquet files under ``source``."""
+def listing_stream(spark: SparkSession, source: str, max_files: int = 64) -> DataFrame:
+    """Raw listing rows arriving as Parquet files under ``source``.
+
+    A micro-batch takes up to ``max_files`` of them: each one rewrites the partitions
+    it touches, so many small files should share one.
+    """
     schema = spark.read.parquet(source).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
@@ -59,17 +63,13 @@ def start_listing_fact_stream(
     Each micro-batch rewrites only the scrape partitions it touches; the row
     with the latest load time wins whatever the arrival order, so late and
     older scrapes are applied like any other. Rows whose id is not an integer
-    go to ``quarantine``, one folder per batch, replaced if the batch replays.
+    go to ``quarantine``, one partition per batch that has any, replaced if the batch replays.
     Progress is checkpointed, so a restart resumes after the last committed batch.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         good, bad = split_quarantine(batch)
-        # One folder per batch; a batch replayed after a restart finds its
-        # quarantine already written and leaves it as it is.
-        target = f"{quarantine}/batch_id={batch_id}"
-        if not table_exists(batch.sparkSession, target):
-            bad.write.parquet(target)
+        replace_partitions(bad.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
         upsert_partitions(
             _facts_batch(good, crosswalk),
             table,

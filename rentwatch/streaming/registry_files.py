@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.sources import registry as R
-from rentwatch.sources.sinks import read_table, replace_partitions
-from rentwatch.streaming.upsert import table_exists
+from rentwatch.sources.sinks import is_stored, read_table, replace_partitions
 
 
 def landed_files(spark: SparkSession, folder: str, max_files: int = 24) -> DataFrame:
@@ -22,7 +21,7 @@ def landed_files(spark: SparkSession, folder: str, max_files: int = 24) -> DataF
     )
 
 
-def file_table_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def file_table_stream(spark: SparkSession, source: str, max_files: int = 24) -> DataFrame:
     """Landed files already captured as rows of a Parquet table under ``source``."""
     schema = spark.read.parquet(source).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
@@ -41,7 +40,7 @@ def start_registry_file_stream(
     Each file's header is repaired from its own lines only. The stored table is
     partitioned by snapshot date; a file arriving again under the same path
     replaces its earlier rows. The per-file loaded/repaired/dropped counts are
-    kept in ``report_table``, one folder per batch (see :func:`read_report`). Progress is
+    kept in ``report_table``, one partition per batch (see :func:`read_report`). Progress is
     checkpointed, so after a restart no file is loaded twice or skipped.
     """
 
@@ -56,7 +55,7 @@ def start_registry_file_stream(
         # One row per file in the batch, and below one row per scrape date it
         # touches: both are broadcast against the stored rows.
         paths = latest.select("path")
-        if table_exists(spark, table):
+        if is_stored(spark, table):
             stored = read_table(spark, table).select(*rows.columns)
             dates = stored.join(F.broadcast(paths), "path", "left_semi").select("snapshot_date")
             touched = rows.select("snapshot_date").unionByName(dates).distinct()
@@ -65,10 +64,8 @@ def start_registry_file_stream(
             )
             rows = kept.unionByName(rows).checkpoint(eager=True)
         replace_partitions(rows, table, ["snapshot_date"])
-        # Counts go to one folder per batch; read_report keeps each path's latest.
-        target = f"{report_table}/batch_id={batch_id}"
-        if not table_exists(spark, target):
-            report.write.parquet(target)
+        # Counts go to one partition per batch; read_report keeps each path's latest.
+        replace_partitions(report.withColumn("batch_id", F.lit(batch_id)), report_table, ["batch_id"])
 
     writer = files.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -12,23 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwatch.sources.sinks import replace_partitions
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists.
-
-    Dynamic partition overwrite writes no root ``_SUCCESS`` marker, but it
-    moves partitions into place only when the job commits, so an existing
-    folder holds committed partitions only.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from rentwatch.sources.sinks import is_stored, replace_partitions
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -50,7 +37,7 @@ def upsert_partitions(
     """
     spark = batch.sparkSession
     merged = batch
-    if table_exists(spark, path):
+    if is_stored(spark, path):
         stored = spark.read.parquet(path).select(*batch.columns)
         # Partition values one batch touches: scrape dates or a fixed number of
         # hash buckets, so a few hundred rows at most; broadcast to the stored side.

@@ -40,7 +40,7 @@ def test_fact_and_price_streams_match_batch(spark, sf0001):
     src = os.path.join(landing, "listing_snapshots_*.parquet")
 
     q = start_listing_fact_stream(
-        listing_stream(spark, src), p.crosswalk, f"{run}/facts", f"{run}/quarantine", f"{run}/ck1"
+        listing_stream(spark, src, max_files=1), p.crosswalk, f"{run}/facts", f"{run}/quarantine", f"{run}/ck1"
     )
     q.awaitTermination()
     got = spark.read.parquet(f"{run}/facts").select(*STREAM_FACT_COLUMNS)
@@ -48,7 +48,7 @@ def test_fact_and_price_streams_match_batch(spark, sf0001):
                         ["listing_id", "snapshot_date"]).select(*STREAM_FACT_COLUMNS)
     assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(want))
 
-    q = start_price_change_stream(listing_stream(spark, src), f"{run}/state", f"{run}/changes", f"{run}/ck2")
+    q = start_price_change_stream(listing_stream(spark, src, max_files=1), f"{run}/state", f"{run}/changes", f"{run}/ck2")
     q.awaitTermination()
     got = read_changes(spark, f"{run}/changes")
     assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(price_changes(p.listings)))
@@ -65,7 +65,7 @@ def test_registry_stream_matches_batch_and_replaces_relanded_files(spark, sf0001
         files.where(F.col("path").isin(chunk)).coalesce(1).write.parquet(os.path.join(landing, f"batch{i}"))
         time.sleep(1.1)
     q = start_registry_file_stream(
-        file_table_stream(spark, os.path.join(landing, "batch*")),
+        file_table_stream(spark, os.path.join(landing, "batch*"), max_files=1),
         f"{run}/rows", f"{run}/report", f"{run}/ck",
     )
     q.awaitTermination()
@@ -89,7 +89,7 @@ def test_fact_stream_restart_resumes_from_checkpoint(spark, sf0001):
     src = os.path.join(landing, "listing_snapshots_*.parquet")
 
     def run_once():
-        q = start_listing_fact_stream(listing_stream(spark, src), p.crosswalk, f"{run}/facts",
+        q = start_listing_fact_stream(listing_stream(spark, src, max_files=1), p.crosswalk, f"{run}/facts",
                                       f"{run}/quarantine", f"{run}/ck")
         q.awaitTermination()
         return q
