@@ -108,3 +108,20 @@ def test_fact_stream_restart_resumes_from_checkpoint(spark, sf0001):
     want = p.facts.join(p.listings.select("listing_id", "snapshot_date", "room_type", "loaded_at"),
                         ["listing_id", "snapshot_date"]).select(*STREAM_FACT_COLUMNS)
     assert normalised_rows(spark_rows(got)) == normalised_rows(spark_rows(want))
+
+
+def test_fact_stream_starts_after_a_failed_first_write(spark, sf0001):
+    p = Pipeline(spark, sf0001)
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # Ids that are not integers are made up for the test.
+    raw = p.feeds.listing_snapshots.limit(20)
+    bad = raw.limit(2).withColumn("id", F.lit("not a number"))
+    raw.union(bad).coalesce(1).write.parquet(f"{run}/landing")
+    # What writes leave that die before their commit.
+    os.makedirs(f"{run}/facts/_temporary/0")
+    os.makedirs(f"{run}/quarantine/_temporary/0")
+    start_listing_fact_stream(
+        listing_stream(spark, f"{run}/landing"), p.crosswalk, f"{run}/facts", f"{run}/quarantine", f"{run}/ck"
+    ).awaitTermination()
+    assert spark.read.parquet(f"{run}/facts").count() == raw.select("id", "_snapshot_date").distinct().count()
+    assert spark.read.parquet(f"{run}/quarantine").count() == 2
