@@ -9,13 +9,19 @@ For sample *k*, every term draws ``r`` and ``c`` from Gamma(2, 1) and ``b`` from
 The term with the least ``a`` is the sample. Two texts agree on a sample with
 a probability equal to their generalised Jaccard similarity, the sum of
 the smaller weights over the sum of the larger ones.
+
+The draws come from the term's whole hash, as three numbers x, y and z from Exp(1):
+
+    c = x + y        r = ln(c / x) + z        b = z / r
+
+They have the distributions above and do not depend on each other, and a becomes
+x exp(-r t). Terms that occur once, which most do, therefore need x alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,20 +34,27 @@ from rentwatch.llm.pieces import mixed, words
 from rentwatch.llm.storage import NO_ID, bucket_count, bucket_of, id_bucket_bounds, text_slices
 
 SAMPLES = 128
-# Terms share the draws of their hash's first bits. Two terms of one text rarely meet there.
-DRAW_BITS = 16
+# Terms that draw at once: their table of draws fits a processor's cache.
+BLOCK = 512
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
+_random = np.random.default_rng(7)
+_FACTORS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _random.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2)
+
+
+def _draws(hashes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """64 random bits by term and sample, for one block of terms after the other."""
+    for at in range(0, len(hashes), BLOCK):
+        part = slice(at, at + BLOCK)
+        drawn = hashes[part, None] * _FACTORS
+        drawn += _OFFSETS
+        yield part, drawn
+
 
-@cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """r, b and ln c by term and sample, and ln a for the weight 1 that most terms have."""
-    random = np.random.default_rng(7)
-    shape = (1 << DRAW_BITS, SAMPLES)
-    r = random.standard_gamma(2.0, shape, dtype=np.float32)
-    b = random.random(shape, dtype=np.float32)
-    c = np.log(random.standard_gamma(2.0, shape, dtype=np.float32))
-    return r, b, c, c - r * (1 - b)
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """Random bits as draws from Exp(1), rising with the bits."""
+    return -np.log1p(((bits >> np.uint64(12)) + 0.5) * -(2.0**-52))
 
 
 def _terms(column: pa.Array) -> Iterator[np.ndarray]:
@@ -55,25 +68,30 @@ def _terms(column: pa.Array) -> Iterator[np.ndarray]:
 
 def signatures(column: pa.Array) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit samples per text; all zero for a text without words."""
-    r, b, c, single = _draws()
     out = np.zeros((len(column), SAMPLES), dtype=np.uint16)
+    sample = np.arange(SAMPLES)
     for i, terms in enumerate(_terms(column)):
         if not len(terms):
             continue
         hashes, weights = np.unique(terms, return_counts=True)
-        rows = (hashes >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
-        least = np.full(SAMPLES, np.inf, dtype=np.float32)
-        once = rows[weights == 1]
-        for at in range(0, len(once), 4096):
-            np.minimum(least, single[once[at : at + 4096]].min(axis=0), out=least)
-        many = np.flatnonzero(weights > 1)
-        for at in range(0, len(many), 4096):
-            part = many[at : at + 4096]
-            own, w = rows[part], np.log(weights[part]).astype(np.float32)[:, None]
-            t = np.floor(w / r[own] + b[own])
-            np.minimum(least, (c[own] - r[own] * (t - b[own] + 1)).min(axis=0), out=least)
-        # Equal samples have equal ln a, so its bits stand for the term and its t.
-        out[i] = (mixed(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
+        # With the weight 1, t is 0 and a is x, which rises with the bits drawn for it.
+        chosen = np.full(SAMPLES, np.iinfo(np.uint64).max, dtype=np.uint64)
+        for _, drawn in _draws(hashes[weights == 1]):
+            np.minimum(chosen, drawn.min(axis=0), out=chosen)
+        many = weights > 1
+        least, log_weights = np.log(_exponential(chosen)), np.log(weights[many])[:, None]
+        for part, drawn in _draws(hashes[many]):
+            more = mixed(drawn)
+            x, y, z = _exponential(drawn), _exponential(more), _exponential(more << np.uint64(32))
+            r = np.log1p(y / x) + z
+            t = np.floor((log_weights[part] + z) / r)
+            log_a = np.log(x) - r * t
+            first = log_a.argmin(axis=0)
+            lower = log_a[first, sample] < least
+            least = np.where(lower, log_a[first, sample], least)
+            chosen = np.where(lower, drawn[first, sample] + t[first, sample].astype(np.uint64) * _PAIR, chosen)
+        # The bits drawn by the chosen term, and its t, stand for the sample.
+        out[i] = (mixed(chosen) >> np.uint64(48)).astype(np.uint16)
     return out
 
 

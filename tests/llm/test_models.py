@@ -70,6 +70,15 @@ def test_fingerprints_agree_as_often_as_their_texts_are_alike():
     assert not signed[5:].any()
 
 
+def test_long_texts_without_a_common_word_pair_are_not_alike():
+    once = [" ".join(f"{name}{i}" for i in range(100_000)) for name in "ab"]
+    twice = [" ".join(f"{name}{i % 50_000}" for i in range(100_000)) for name in "cd"]
+    signed = fingerprints.signatures(pa.array(once + twice))
+    for a in range(4):
+        for b in range(a):
+            assert (signed[a] == signed[b]).mean() < 0.05
+
+
 def test_edits_follow_descending_ids(spark, odd_docs, no_docs):
     draws = [(i * 7 % 101, "word " * (i % 5) + str(i) * (i % 9)) for i in range(101)]
     docs = spark.createDataFrame(draws, "doc_id long, text string").repartition(7)
