@@ -73,6 +73,16 @@ def test_redaction_leaves_the_rest(spark, odd_docs, no_docs):
     assert personal_data.find_spans(no_docs).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up texts around the account numbers that are printed as examples.
+    numbers = ["DE89 3704 0044 0532 0130 00", "ES91 2100 0418 4502 0005 1332", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    text = "".join(f"IBAN {n} BIC COBADEFFXXX 12 " for n in numbers)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = personal_data.find_spans(docs).first()["spans"]
+    assert [text[s["start"] : s["end"]] for s in spans if s["kind"] == "iban"] == numbers
+    assert personal_data.redact(docs).first()["text"] == "IBAN [iban] BIC COBADEFFXXX 12 " * 4
+
+
 def measures(text):
     words = WORD.findall(text)
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
