@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 LEAST_SCORE = 0.5
+# A number with a name of its own right before it is not one of the list before that name.
+_OTHER_NUMBER = r"(?i)\b(?:part|serial|model|order|invoice)(?:\x20(?:no|number))?\W*$"
 _RUN = 256
 
 
@@ -164,17 +166,32 @@ def running_totals(values: Column) -> Column:
     return F.flatten(F.zip_with(runs, F.slice(ahead, F.lit(1), F.size(runs)), lambda r, s: F.transform(r, lambda v: v + s)))
 
 
-def _score(kind: Kind, match: Column, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
+def _contexts(matches: Column, between: Column) -> Column:
+    """The characters of the text before each match, earlier matches included, in which context words count."""
+    last = lambda text: F.right(text, F.lit(CONTEXT_CHARS))
+    # Each match with the text after it. A match has two characters or more, so half as many pieces fill a context.
+    pieces = F.zip_with(F.concat(F.array(F.lit("")), matches), between, lambda m, b: last(F.concat(m, b)))
+    most = CONTEXT_CHARS // 2
+    joined = lambda p: F.transform(
+        p, lambda _, i: last(F.array_join(F.slice(p, F.greatest(i - most + 2, F.lit(1)), F.least(i + 1, F.lit(most))), ""))
+    )
+    # As an array's only element, the pieces are made once and not again for every match.
+    whole = F.flatten(F.transform(F.array(pieces), joined))
+    return F.zip_with(whole, between, lambda w, b: F.when(last(b).rlike(_OTHER_NUMBER), last(b)).otherwise(w))
+
+
+def _score(kind: Kind, match: Column, context: Column) -> Column:
+    near = F.lower(context).rlike(kind.context)
     return F.when(kind.check(match), F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, CONTEXT_GAIN).otherwise(0.0))).otherwise(0.0)
 
 
 def _search(docs: DataFrame, kind: Kind, text: str) -> DataFrame:
-    """Add the matches of a kind, and the text between them, to the rows that have any; NULL to the others."""
+    """Add the matches of a kind, the text between them and their contexts to the rows that have any; NULL to the others."""
     matches = F.when(F.col(text).rlike(kind.hint), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
-    return docs.withColumn("_matches", matches).withColumn(
+    found = docs.withColumn("_matches", matches).withColumn(
         "_between", F.when(F.size("_matches") > 0, F.split(text, kind.pattern, -1))
     )
+    return found.withColumn("_contexts", _contexts(F.col("_matches"), F.col("_between")))
 
 
 SPAN = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -197,19 +214,19 @@ def find_spans(docs: DataFrame) -> DataFrame:
             ),
         )
         spans = F.zip_with(
-            F.arrays_zip("_matches", "_between"),
+            F.arrays_zip("_matches", "_contexts"),
             running_totals(F.col("_ends")),
             lambda z, end: F.struct(
                 F.lit(kind.name).alias("kind"),
                 (end - F.length(z["_matches"])).alias("start"),
                 end.alias("end"),
-                _score(kind, z["_matches"], z["_between"]).alias("score"),
+                _score(kind, z["_matches"], z["_contexts"]).alias("score"),
             ),
         )
         good = F.filter(spans, lambda s: s["start"].isNotNull() & (s["score"] >= LEAST_SCORE))
         found = found.withColumn(
             f"_{kind.name}", F.when(F.col("_between").isNotNull(), good).otherwise(F.array().cast(SPAN)).cast(SPAN)
-        ).drop("_matches", "_between", "_ends")
+        ).drop("_matches", "_between", "_contexts", "_ends")
     return found.select("doc_id", F.concat(*[f"_{k.name}" for k in KINDS]).alias("spans"))
 
 
@@ -224,9 +241,9 @@ def redact(docs: DataFrame) -> DataFrame:
     for name in REDACTION_ORDER:
         kind = kinds[name]
         # After the last piece of text between matches there is no match.
-        good = lambda z, k=kind: _score(k, z["_matches"], z["_between"]) >= LEAST_SCORE
+        good = lambda z, k=kind: _score(k, z["_matches"], z["_contexts"]) >= LEAST_SCORE
         shown = F.transform(
-            F.arrays_zip("_between", "_matches"),
+            F.arrays_zip("_between", "_matches", "_contexts"),
             lambda z: F.concat(
                 z["_between"],
                 F.when(z["_matches"].isNull(), "").when(good(z), f"[{name}]").otherwise(z["_matches"]),
@@ -234,7 +251,7 @@ def redact(docs: DataFrame) -> DataFrame:
         )
         found = _search(found, kind, "text")
         found = found.withColumn("text", F.when(F.col("_between").isNotNull(), F.array_join(shown, "")).otherwise(F.col("text")))
-        found = found.drop("_matches", "_between")
+        found = found.drop("_matches", "_between", "_contexts")
     return found.select(docs.columns)
 
 

@@ -83,6 +83,26 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert personal_data.redact(docs).first()["text"] == "IBAN [iban] BIC COBADEFFXXX 12 " * 4
 
 
+def test_context_words_count_before_earlier_matches(spark):
+    # Made-up numbers for the test.
+    numbers = [f"219-09-{i}" for i in range(9990, 9999)]
+    texts = [
+        f"SSN {numbers[0]}, {numbers[1]}",
+        "\n".join(f"SSN\t{a}\t{b}" for a, b in zip(numbers[::2], numbers[1::2])),
+        f"SSN {numbers[0]} and, much further on in the same text, {numbers[1]}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in personal_data.find_spans(docs).collect()}
+    assert found == {0: numbers[:2], 1: numbers[:8], 2: numbers[:1]}
+    shown = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert shown[0] == "SSN [national_id], [national_id]"
+    # Scores of many short matches in a row follow the 40 characters before each.
+    text = "ip " + " ".join(["1.1.1.1"] * 1_000) + " host 2.2.2.2"
+    spans = personal_data.find_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"]
+    near = [re.search(r"\bip\b|host", text[max(0, s["start"] - 40) : s["start"]]) for s in spans]
+    assert [s["score"] > 0.8 for s in spans] == [n is not None for n in near]
+
+
 def measures(text):
     words = WORD.findall(text)
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
