@@ -31,8 +31,9 @@ PERCENT_ALIKE = 80
 BANDS, BAND_MINIMA = 32, 5
 MINIMA = BANDS * BAND_MINIMA
 # One bit of each minimum, in three longs. Sets with 80 % in common agree on 144 of the
-# 160 bits on average, with a standard deviation of 3.8; fewer than 127 is 4.5 of them away.
-LEAST_BITS = 127
+# 160 bits on average, with a standard deviation of 3.8. Fewer than 120 happen to 1.3 in a hundred
+# million of them, which adds little to the 3 in a million that no band proposes.
+LEAST_BITS = 120
 
 # In bands with more nodes than this, nodes that are still apart are compared in blocks.
 CROWD = 64
@@ -210,8 +211,9 @@ def near_duplicates(
     document of that id is ``kept``. Texts that are NULL or have no words are
     linked with nothing. Rows of one doc_id are one document: each is compared,
     and a link of one holds for all. A row without doc_id is kept and has no
-    component. Bands miss a pair at exactly 80 % with a probability of 3 in a
-    million, and likelier pairs less often. Other columns are ignored.
+    component. Bands and signatures together miss a pair at exactly 80 % with a
+    probability of 3.1 in a million, and likelier pairs less often. Other columns
+    are ignored.
     """
     scratch = Scratch(docs.sparkSession)
     signed = scratch.keep(signatures(docs, shingle_words), "signatures")
