@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rentwatch.llm import (
     budget_mix,
+    filter_audit,
     fingerprints,
     host_rules,
     language_id,
+    line_dedup,
     near_duplicates,
     passage_quality,
     personal_data,
@@ -88,3 +90,14 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents so that each source comes near its target number of words."""
     return budget_mix.mix(table(spark, folder, "documents"))
+
+
+def lines_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines that many documents share, and return each document's line counts and a checksum of what is left."""
+    left = line_dedup.drop_shared_lines(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what each quality filter removes at every step of every order of the filters, per language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
