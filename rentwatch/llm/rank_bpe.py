@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from rentwatch.llm.pieces import Remembered, bpe_pieces, per_text
 from rentwatch.llm.storage import text_slices
@@ -32,19 +32,8 @@ NEVER = 1 << 60
 _coders: dict[str, "WordCoder"] = {}
 
 
-def byte_letters() -> str:
-    """The letter that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 bytes stand for themselves; the others take the code
-    points from 256 on, in order.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return "".join(chr(b) if b in plain else chr(next(others)) for b in range(256))
-
-
 class WordCoder:
-    """Vocabulary, merges and word pattern of one tokenizer file."""
+    """Vocabulary, merges and rules for words of one tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -53,10 +42,10 @@ class WordCoder:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
         self.end = spec["model"]["end_of_word_suffix"] or ""
-        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        rules = Tokenizer.from_file(path)
+        self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = dict(enumerate(byte_letters()))
         self.words: dict[str, list[int]] = {}
         self.ids = Remembered(self._encode, "int32", slot_bits=20, values=6_000_000)
 
@@ -114,14 +103,12 @@ class WordCoder:
         return [0, *sorted(before)]
 
     def _plain(self, text: str) -> list[int]:
-        # Lower-casing goes letter by letter, so a final capital sigma has no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         ids: list[int] = []
-        for word in self.word.findall(text):
+        for word, _ in self.cut(self.normalize(text)):
             if word not in self.words:
                 if len(self.words) > 100_000:
                     self.words.clear()
-                self.words[word] = self.merged(word.encode().decode("latin-1").translate(self.letters))
+                self.words[word] = self.merged(word)
             ids += self.words[word]
         return ids
 
@@ -167,7 +154,10 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``encoded`` with ``text``: the tokens' names with a space between, special tokens included."""
+    """``encoded`` with ``text``: the tokens' names with a space between, special tokens included.
+
+    A row without ids gets an empty text.
+    """
     schema = StructType([*encoded.schema.fields, StructField("text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

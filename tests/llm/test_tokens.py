@@ -1,11 +1,15 @@
 import os
+import random
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rentwatch.llm import rank_bpe
+from rentwatch.llm.pieces import bpe_pieces
 from rentwatch.llm.storage import Scratch
 from rentwatch.llm.token_planes import document_digests, from_planes, read_tokens, to_planes, write_tokens
 
@@ -67,6 +71,19 @@ def test_word_bpe_equals_the_tokenizer(spark, odd_docs):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_every_character_is_read_like_the_tokenizer_reads_it():
+    coder, tokenizer = rank_bpe.WordCoder.of(WORDS), Tokenizer.from_file(WORDS)
+    every = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}e{c}" for c in every[i : i + 500]) for i in range(0, 0x34000, 500)]
+    # Marks next to each other, whose order is normalised.
+    draw = random.Random(4)
+    marks = [c for c in every[:0x1F000] if unicodedata.category(c) in ("Mn", "Cn")]
+    texts += [" ".join("a" + "".join(draw.choices(marks, k=3)) for _ in range(500)) for _ in range(20)]
+    for text, batch in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        column = pa.array([text], pa.large_string())
+        assert coder.ids.of(bpe_pieces(column))[0].tolist() == batch.ids
+
+
 def test_long_words_merge_like_short_ones():
     coder = rank_bpe.WordCoder.of(WORDS)
     word = "internationalizationofthe" * 4
