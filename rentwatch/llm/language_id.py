@@ -138,19 +138,20 @@ def train(labelled: DataFrame, limit: int = TRAINING_DOCS) -> LanguageModel | No
                 slots, sizes = _subwords(pa.array([found.text(j) for j in first]))
                 bag = np.bincount(slots, np.repeat(times, sizes), SUBWORD_SLOTS)
                 row = (bag / bag.sum()).astype(np.float32).tobytes()
-                yield pa.record_batch({"lang": batch.column("lang").slice(i, 1), "bag": pa.array([row])})
+                own = {c: batch.column(c).slice(i, 1) for c in ("doc_id", "lang")}
+                yield pa.record_batch(own | {"bag": pa.array([row])})
 
     # The limit above bounds the broadcast side.
     texts = labelled.select("doc_id", "text").where("text is not null")
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "lang").mapInArrow(bags, "lang string, bag binary")
-    found = rows.collect()
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang").mapInArrow(bags, "doc_id long, lang string, bag binary")
+    # Training reads the documents in this order, so the model does not depend on how the table is stored.
+    found = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["lang"], r["bag"]))
     if not found:
         return None
     languages = sorted({r["lang"] for r in found})
     table = np.stack([np.frombuffer(r["bag"], np.float32) for r in found])
-    order = np.lexsort((table[:, 0], [languages.index(r["lang"]) for r in found]))
     labels = np.array([languages.index(r["lang"]) for r in found])
-    return fit(table[order], labels[order], languages)
+    return fit(table, labels, languages)
 
 
 class _WordScores:

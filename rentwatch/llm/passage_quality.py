@@ -22,6 +22,8 @@ from rentwatch.llm.storage import text_slices
 PASSAGE_WORDS = 64
 # Most labelled documents that a model is trained on.
 TRAINING_DOCS = 6_000
+# Most passages of one document that it is trained on, taken evenly from the whole text.
+TRAINING_PASSAGES = 128
 KEEP_FROM = 0.3
 HIDDEN, GATES = 24, 8
 WORD_SLOTS = 32
@@ -169,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Pas
     """A model from the texts of ``docs`` and the column ``quality`` (0 or 1) of ``labels``; None without labels.
 
     At most ``limit`` labelled documents are used, chosen by the hash of their id.
-    They reach the driver as passage vectors.
+    They reach the driver as vectors of ``TRAINING_PASSAGES`` passages at most.
     """
     chosen = (
         labels.where("quality in (0, 1) and doc_id is not null")
@@ -184,7 +186,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Pas
             row = 0
             for texts in text_slices(batch.column("text")):
                 x, bounds = encode_passages(texts)
-                vectors = [x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+                every = [np.linspace(a, b - 1, min(b - a, TRAINING_PASSAGES)).astype(int) for a, b in zip(bounds, bounds[1:])]
+                vectors = [x[at].tobytes() for at in every]
                 own = [batch.column(c).slice(row, len(texts)) for c in ("doc_id", "quality")]
                 yield pa.record_batch([*own, pa.array(vectors, pa.binary())], ["doc_id", "quality", "passages"])
                 row += len(texts)
@@ -231,7 +234,10 @@ def score(docs: DataFrame, model: PassageModel | None) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: PassageModel | None, least: float = KEEP_FROM) -> DataFrame:
-    """The rows of ``docs`` whose whole text scores ``least`` or more, with all their columns."""
+    """The rows of ``docs`` whose whole text scores ``least`` or more, with all their columns.
+
+    NULL and blank texts are scored as one empty passage. Without a model all rows stay.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -235,9 +235,12 @@ REDACTION_ORDER = ("email", "iban", "phone", "ip", "card", "national_id")
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every confirmed match in ``text`` replaced by its kind in brackets; other columns stay."""
+    """``docs`` with every confirmed match in ``text`` replaced by its kind in brackets; other columns stay.
+
+    NULL and empty texts stay as they are.
+    """
     kinds = {k.name: k for k in KINDS}
-    found = docs
+    found = docs.select(F.struct("*").alias("row"), "text")
     for name in REDACTION_ORDER:
         kind = kinds[name]
         # After the last piece of text between matches there is no match.
@@ -252,7 +255,7 @@ def redact(docs: DataFrame) -> DataFrame:
         found = _search(found, kind, "text")
         found = found.withColumn("text", F.when(F.col("_between").isNotNull(), F.array_join(shown, "")).otherwise(F.col("text")))
         found = found.drop("_matches", "_between", "_contexts")
-    return found.select(docs.columns)
+    return found.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def span_digests(found: DataFrame) -> DataFrame:

@@ -22,6 +22,20 @@ def test_language_of_held_out_documents(spark, folder):
     assert n > 200 and right > 0.95
 
 
+def test_the_language_model_does_not_depend_on_how_the_table_is_stored(spark, folder):
+    docs = table(spark, folder, "documents").where("doc_id < 400")
+    one, other = (language_id.train(d) for d in (docs.coalesce(1), docs.repartition(5, "text")))
+    assert (one.scores == other.scores).all() and (one.bias == other.bias).all() and one.threshold == other.threshold
+
+
+def test_long_labelled_texts_are_trained_on_in_part(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(passage_quality, "fit", lambda x, bounds, labels: seen.append(bounds.tolist()))
+    docs = spark.createDataFrame([(1, "word " * 640_000), (2, "word " * 640)], "doc_id long, text string")
+    passage_quality.train(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert seen == [[0, passage_quality.TRAINING_PASSAGES, passage_quality.TRAINING_PASSAGES + 10]]
+
+
 def test_language_of_odd_rows(spark, odd_docs, no_docs):
     assert language_id.train(no_docs.withColumn("lang", F.lit("en"))) is None
     assert {r["lang_pred"] for r in language_id.predict(odd_docs, None).collect()} == {"und"}
