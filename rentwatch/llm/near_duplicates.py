@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rentwatch.llm.components import components
 from rentwatch.llm.pieces import mixed, words
-from rentwatch.llm.storage import Scratch, text_slices
+from rentwatch.llm.storage import Scratch, mark_known, text_slices
 
 SHINGLE_WORDS = 5
 PERCENT_ALIKE = 80
@@ -201,6 +201,14 @@ def links_in_crowds(crowded: DataFrame, texts: DataFrame, scratch: Scratch, size
     return one.unionByName(other).groupBy("band", "i", "j").applyInPandas(meet, "a long, b long")
 
 
+def links_by_id(named: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that join the nodes of all sets of one document."""
+    code = F.xxhash64("digest")
+    several = named.groupBy("doc_id").agg(F.min(code).alias("one"), F.max(code).alias("other")).where("one != other")
+    sets = named.select("doc_id", "digest").join(several.select("doc_id"), "doc_id")
+    return sets.join(nodes.select("digest", "node"), "digest").select(F.col("node").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT_ALIKE
 ) -> DataFrame:
@@ -232,10 +240,10 @@ def near_duplicates(
     company = scratch.keep(shared.groupBy("node").agg(F.sum("n").alias("company")), "company")
     central = F.max_by("node", F.struct("company", -F.col("node"))).alias("centre")
     centres = scratch.keep(shared.select("band", "node").join(company, "node").groupBy("band").agg(central), "centres")
-    involved = shared.select("node").distinct()
-    texts = scratch.keep(
-        docs.select(F.col("doc_id").alias("node"), "text").join(involved, "node").where("text is not null"), "texts"
-    )
+    # Few documents share a band, so the others' texts are left out before the join moves any.
+    involved = scratch.keep(shared.select("node").distinct(), "involved")
+    near = mark_known(docs.select(F.col("doc_id").alias("node"), "text").where("text is not null"), involved, "node", "near")
+    texts = scratch.keep(near.where("near").select("node", "text").join(involved, "node").distinct(), "texts")
 
     # Every node meets the centres of its bands.
     bits = nodes.select(F.col("node").alias("centre"), "bits0", "bits1", "bits2")
@@ -246,8 +254,8 @@ def near_duplicates(
         .where(_equal_bits("m", "c") >= LEAST_BITS)
         .select(F.col("m.centre").alias("a"), F.col("m.node").alias("b"))
     )
-    met = scratch.keep(met, "met")
-    links = scratch.keep(confirmed(met, texts, shingle_words, percent), "links")
+    met = scratch.keep(met.distinct(), "met")
+    links = scratch.keep(confirmed(met, texts, shingle_words, percent).union(links_by_id(named, nodes)), "links")
     groups = components(links, scratch, "grouped")
 
     # Nodes that share a band but not yet a group: those outside the band's largest group meet all others.

@@ -42,7 +42,8 @@ class WordCoder:
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
         self.end = spec["model"]["end_of_word_suffix"] or ""
-        rules = Tokenizer.from_file(path)
+        # The rules alone: the vocabulary is held above.
+        rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.normalize, self.cut = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")

@@ -18,6 +18,8 @@ from rentwatch.sources.tables import Workspace
 # Text handled at once inside a task, so that working arrays stay small.
 SLICE_BYTES = 1 << 20
 NO_ID = -(1 << 63)
+# Bits of the filter that stands for a set of ids: 8 MB, whatever the size of the set.
+FILTER_SLOTS = 1 << 26
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +85,21 @@ def bucket_of(bounds: np.ndarray):
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold kept from training, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
+
+
+def mark_known(rows: DataFrame, ids: DataFrame, key: str, mark: str) -> DataFrame:
+    """``rows`` with a boolean column ``mark``: false if a row's ``key`` is surely not among those of ``ids``.
+
+    Narrows a large table before it is joined with a small part of its ids, which
+    saves moving the rest of its rows. The filter has a fixed size; very many
+    ids make it less selective, never wrong.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS)) + 1
+    filled = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    # At most FILTER_SLOTS / 32768 rows of 4 KB are broadcast.
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(filled), "_bucket", "left")
+    return found.withColumn(mark, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("_bucket", "_bits")
