@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentwatch.config import DEFAULT_MARKET, REGISTRY_COLUMNS, Market
 from rentwatch.operators import models as M
 from rentwatch.operators.history import (
     HISTORY_COLUMNS,
@@ -42,6 +43,7 @@ from rentwatch.sources.sinks import (
     partition_counts,
     publish,
     read_table,
+    replace_files,
     replace_partitions,
     version_path,
 )
@@ -147,6 +149,21 @@ def load_landed(spark: SparkSession, landed: str, path: str, columns: tuple[str,
     return read_table(spark, path).select(*columns, "_snapshot_date", "_loaded_at")
 
 
+def load_landed_registry(spark: SparkSession, landed: str, ws: Workspace, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """Load every register file below the folder ``landed``, at any depth, and return the stored rows.
+
+    A file is known by its path below the folder. Its rows replace those of an earlier
+    load, also if its date has changed; files no longer landed keep theirs. Counts per
+    file are published in ``registry_ingest_report``.
+    """
+    files = R.landed_files(spark, landed)
+    _, repaired = R.load_registry(files, market)
+    table = ws.path("registry_file_load")
+    replace_files(R.registry_rows(repaired).checkpoint(eager=True), files.select("path"), table)
+    publish(R.ingest_report(repaired), ws.path("registry_ingest_report"))
+    return read_table(spark, table).select("path", "snapshot_date", *REGISTRY_COLUMNS)
+
+
 CROSSWALK_SCHEMA = (
     "airbnb_neighbourhood string, barrio_id string, barrio_label string, distrito_id string, "
     "distrito_label string, codi_barri int, nom_barri_oficial string, codi_districte int"

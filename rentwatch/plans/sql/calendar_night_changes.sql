@@ -8,8 +8,7 @@ WITH nights AS (
 ), places AS (
     -- One neighbourhood name per listing and scrape: that of its latest load.
     SELECT CAST(id AS BIGINT) AS listing_id, _snapshot_date AS snapshot_date,
-           first(neighbourhood_cleansed ORDER BY _loaded_at DESC, host_id NULLS FIRST, name NULLS FIRST,
-                 host_since NULLS FIRST, neighbourhood_cleansed NULLS FIRST) AS name
+           first(neighbourhood_cleansed ORDER BY _loaded_at DESC, md5(concat_ws(chr(1), coalesce(host_id, chr(2)), coalesce(name, chr(2)), coalesce(host_since, chr(2)), coalesce(neighbourhood_cleansed, chr(2)), coalesce(neighbourhood_group_cleansed, chr(2)), coalesce(latitude, chr(2)), coalesce(longitude, chr(2)), coalesce(property_type, chr(2)), coalesce(room_type, chr(2)), coalesce(accommodates, chr(2)), coalesce(bedrooms, chr(2)), coalesce(beds, chr(2)), coalesce(price, chr(2)), coalesce(minimum_nights, chr(2)), coalesce(maximum_nights, chr(2)), coalesce(availability_30, chr(2)), coalesce(availability_60, chr(2)), coalesce(availability_90, chr(2)), coalesce(availability_365, chr(2)), coalesce(number_of_reviews, chr(2)), coalesce(first_review, chr(2)), coalesce(last_review, chr(2)), coalesce(review_scores_rating, chr(2)), coalesce(instant_bookable, chr(2)), coalesce(license, chr(2))))) AS name
     FROM listing_snapshots GROUP BY ALL
 )
 SELECT b.snapshot_date, coalesce(c.barrio_id, '') AS barrio_id,

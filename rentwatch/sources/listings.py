@@ -17,6 +17,7 @@ from rentwatch.functions import (
     strict_date,
     strict_long,
 )
+from rentwatch.sources.sinks import files_below
 
 LISTING_COLUMNS = (
     "listing_id", "snapshot_date", "host_id", "name", "host_since", "neighbourhood",
@@ -55,25 +56,19 @@ _INT_COLUMNS = (
 
 
 def read_csv_snapshots(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read landed scrape CSVs (gzip allowed) as all-text columns.
+    """Read landed scrape CSVs (gzip allowed), files or folders of them, as all-text columns.
 
-    Each file is read with its own header; files are then unioned by name so a
-    column missing from one scrape reads as NULL there. Blank cells stay ``''``
-    (only a missing column is NULL), as the staging casts expect.
+    Each file is read with its own header: files whose columns agree are read
+    together, and the groups are joined by name, so a column missing from a file
+    is NULL for its rows. Blank cells stay ``''``, as the staging casts expect.
     """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("inferSchema", False)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file in [f for path in paths for f in files_below(spark, path)]:
+        alike.setdefault(tuple(reader.csv(file).columns), []).append(file)
     # The CSV reader yields NULL for an empty unquoted cell; every column of a
-    # file exists in that file, so its NULLs are blank cells and become ''
-    # before the union (where only absent columns stay NULL).
-    frames = [
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(p)
-        .fillna("")
-        for p in paths
-    ]
-    return merge_drifting_schemas(frames)
+    # file exists in that file, so its NULLs are blank cells.
+    return merge_drifting_schemas([reader.csv(files).fillna("") for columns, files in alike.items() if columns])
 
 
 def merge_drifting_schemas(frames: Sequence[DataFrame]) -> DataFrame:

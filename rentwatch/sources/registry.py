@@ -20,12 +20,13 @@ import io
 import zipfile
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwatch.config import DEFAULT_MARKET, REGISTRY_COLUMNS, Market
 from rentwatch.functions import lenient_int, license_number, parse_decimal_comma
 from rentwatch.operators.joins import broadcast_if_small
+from rentwatch.sources.sinks import full_path
 
 _LINES_SCHEMA = (
     "path string, modification_time timestamp, zipped boolean, encoding string, "
@@ -37,6 +38,15 @@ _HEADER_RENAMES = {"DISTRICTE": "NOM_DISTRICTE", "BARRI": "NOM_BARRI"}
 _MODE_SAMPLE = 500
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` at any depth: ``path`` below it, ``modification_time``, ``length`` and ``content``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    start = len(full_path(spark, folder).rstrip("/")) + 2
+    return files.select(
+        F.substring("path", start, 1 << 30).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
 def _decode_one(content: bytes) -> tuple[bool, str, str]:
     zipped = content[:2] == b"PK"
     if zipped:

@@ -29,6 +29,23 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files in it."""
+    fs, folder = _folder(spark, path)
+    return fs.makeQualified(folder).toString()
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """All files in a folder at any depth, or the file itself, apart from those hidden by ``_`` or ``.``."""
+    fs, folder = _folder(spark, path)
+    root, found, listed = full_path(spark, path), [], fs.listFiles(folder, True)
+    while listed.hasNext():
+        name = listed.next().getPath().toString()
+        if not any(part[:1] in ("_", ".") for part in name[len(root) :].strip("/").split("/")):
+            found.append(name)
+    return sorted(found)
+
+
 def versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The versions of a published table, and whether each is complete."""
     numbers = [int(n[1:]) for n in entries(spark, path) if re.fullmatch(r"v[0-9]{5,}", n)]
@@ -70,6 +87,25 @@ def replace_partitions(
     )
 
 
+def replace_files(rows: DataFrame, files: DataFrame, path: str, date: str = "snapshot_date") -> None:
+    """Replace what a table partitioned by ``date`` holds of ``files`` (path) by ``rows``, which carry their ``path``.
+
+    A file that comes again under another date leaves nothing under its old one, and
+    rows of other files stay. Only partitions that hold rows of ``files`` are rewritten.
+    """
+    spark, emptied = rows.sparkSession, []
+    if is_stored(spark, path):
+        stored = read_table(spark, path).select(*rows.columns)
+        dates = stored.join(files, "path", "left_semi").select(date)
+        touched = rows.select(date).unionByName(dates).distinct().checkpoint(eager=True)
+        kept = stored.join(touched, date, "left_semi").join(files, "path", "left_anti")
+        rows = kept.unionByName(rows).checkpoint(eager=True)
+        emptied = [r[0] for r in touched.join(rows, date, "left_anti").collect()]
+    replace_partitions(rows, path, [date])
+    for day in emptied:
+        rows.drop(date).limit(0).write.mode("overwrite").parquet(f"{path}/{date}={day}")
+
+
 def publish(
     df: DataFrame,
     path: str,

@@ -8,13 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.sources import registry as R
-from rentwatch.sources.sinks import is_stored, read_table, replace_partitions
+from rentwatch.sources.sinks import read_table, replace_files, replace_partitions
 
 
 def landed_files(spark: SparkSession, folder: str, max_files: int = 24) -> DataFrame:
-    """Files landing in ``folder`` as (path, modification_time, length, content)."""
+    """Files landing in ``folder`` as (path, modification_time, length, content).
+
+    A stream takes each path once. Files replaced in place are taken in by the batch
+    job ``load_landed_registry``.
+    """
     return (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFilesPerTrigger", max_files)
         .load(folder)
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
@@ -39,7 +44,7 @@ def start_registry_file_stream(
 
     Each file's header is repaired from its own lines only. The stored table is
     partitioned by snapshot date; a file arriving again under the same path
-    replaces its earlier rows. The per-file loaded/repaired/dropped counts are
+    replaces its earlier rows, also those under another date. The per-file loaded/repaired/dropped counts are
     kept in ``report_table``, one partition per batch (see :func:`read_report`). Progress is
     checkpointed, so after a restart no file is loaded twice or skipped.
     """
@@ -52,18 +57,7 @@ def start_registry_file_stream(
         _, repaired = R.load_registry(latest, market)
         rows = R.registry_rows(repaired).checkpoint(eager=True)
         report = R.ingest_report(repaired)
-        # One row per file in the batch, and below one row per scrape date it
-        # touches: both are broadcast against the stored rows.
-        paths = latest.select("path")
-        if is_stored(spark, table):
-            stored = read_table(spark, table).select(*rows.columns)
-            dates = stored.join(F.broadcast(paths), "path", "left_semi").select("snapshot_date")
-            touched = rows.select("snapshot_date").unionByName(dates).distinct()
-            kept = stored.join(F.broadcast(touched), "snapshot_date", "left_semi").join(
-                F.broadcast(paths), "path", "left_anti"
-            )
-            rows = kept.unionByName(rows).checkpoint(eager=True)
-        replace_partitions(rows, table, ["snapshot_date"])
+        replace_files(rows, latest.select("path"), table)
         # Counts go to one partition per batch; read_report keeps each path's latest.
         replace_partitions(report.withColumn("batch_id", F.lit(batch_id)), report_table, ["batch_id"])
 

@@ -13,7 +13,7 @@ from rentwatch.plans import queries as Q
 
 STAGED_FACTS = """
 WITH raw AS (
-    SELECT *, row_number() OVER (PARTITION BY CAST(id AS BIGINT), _snapshot_date ORDER BY _loaded_at DESC, host_id ASC NULLS FIRST, name ASC NULLS FIRST, host_since ASC NULLS FIRST, neighbourhood_cleansed ASC NULLS FIRST, neighbourhood_group_cleansed ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, property_type ASC NULLS FIRST, room_type ASC NULLS FIRST, accommodates ASC NULLS FIRST, bedrooms ASC NULLS FIRST, beds ASC NULLS FIRST, price ASC NULLS FIRST, minimum_nights ASC NULLS FIRST, maximum_nights ASC NULLS FIRST, availability_30 ASC NULLS FIRST, availability_60 ASC NULLS FIRST, availability_90 ASC NULLS FIRST, availability_365 ASC NULLS FIRST, number_of_reviews ASC NULLS FIRST, first_review ASC NULLS FIRST, last_review ASC NULLS FIRST, review_scores_rating ASC NULLS FIRST, instant_bookable ASC NULLS FIRST, license ASC NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY CAST(id AS BIGINT), _snapshot_date ORDER BY _loaded_at DESC, md5(concat_ws(chr(1), coalesce(host_id, chr(2)), coalesce(name, chr(2)), coalesce(host_since, chr(2)), coalesce(neighbourhood_cleansed, chr(2)), coalesce(neighbourhood_group_cleansed, chr(2)), coalesce(latitude, chr(2)), coalesce(longitude, chr(2)), coalesce(property_type, chr(2)), coalesce(room_type, chr(2)), coalesce(accommodates, chr(2)), coalesce(bedrooms, chr(2)), coalesce(beds, chr(2)), coalesce(price, chr(2)), coalesce(minimum_nights, chr(2)), coalesce(maximum_nights, chr(2)), coalesce(availability_30, chr(2)), coalesce(availability_60, chr(2)), coalesce(availability_90, chr(2)), coalesce(availability_365, chr(2)), coalesce(number_of_reviews, chr(2)), coalesce(first_review, chr(2)), coalesce(last_review, chr(2)), coalesce(review_scores_rating, chr(2)), coalesce(instant_bookable, chr(2)), coalesce(license, chr(2))))) AS rn
     FROM listing_snapshots
 )
 SELECT CAST(id AS BIGINT) AS listing_id, _snapshot_date AS snapshot_date,
