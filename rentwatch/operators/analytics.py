@@ -277,6 +277,24 @@ def barrio_scorecard(
     )
 
 
+def rank_correlation(rows: DataFrame, by: str) -> DataFrame:
+    """Spearman correlation ``rho`` of ``x`` and ``y`` for each value of the column ``by``.
+
+    Only rows with both values count; tied values share the mean of their ranks. NULL
+    with fewer than two such rows or a constant side.
+    """
+    pairs = rows.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+    def avg_rank(c: str) -> F.Column:
+        order = Window.partitionBy(by).orderBy(c)
+        ties = Window.partitionBy(by, c)
+        return F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+
+    ranked = pairs.select(by, avg_rank("x").alias("rx"), avg_rank("y").alias("ry"))
+    varied = (F.count(F.lit(1)) >= 2) & (F.stddev_pop("rx") > 0) & (F.stddev_pop("ry") > 0)
+    return ranked.groupBy(by).agg(F.when(varied, F.corr("rx", "ry")).alias("rho"))
+
+
 def scorecard_rank_correlation(scorecard: DataFrame) -> DataFrame:
     """Spearman correlation of each scorecard measure with rent per m2, to two decimals.
 
@@ -294,27 +312,11 @@ def scorecard_rank_correlation(scorecard: DataFrame) -> DataFrame:
             )
         ).alias("_m"),
     ).select("_m.measure", "_m.x", F.col("eur_m2").alias("y"))
-    pairs = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-
-    def avg_rank(c: str) -> F.Column:
-        order = Window.partitionBy("measure").orderBy(c)
-        ties = Window.partitionBy("measure", c)
-        return F.rank().over(order) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-
-    ranked = pairs.select("measure", avg_rank("x").alias("rx"), avg_rank("y").alias("ry"))
-    stats = ranked.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.stddev_pop("rx").alias("_sx"),
-        F.stddev_pop("ry").alias("_sy"),
-        F.corr("rx", "ry").alias("_rho"),
-    )
-    rho = F.when(
-        (F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.round("_rho", 2)
-    )
+    stats = rank_correlation(long, "measure").withColumn("rho", F.round("rho", 2))
     measures = scorecard.sparkSession.createDataFrame(
         [(m,) for m in SCORECARD_MEASURES], "measure string"
     )
-    return measures.join(stats, "measure", "left").select("measure", rho.alias("rho"))
+    return measures.join(stats, "measure", "left").select("measure", "rho")
 
 
 def district_scorecard(

@@ -38,12 +38,14 @@ def registry_located(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
     by_code = crosswalk.select(
         F.col("codi_barri").alias("_codi"), F.col("barrio_id").alias("_by_code")
     )
-    by_name = registry_name_match(staged, crosswalk).select(
+    # Most rows carry one of few names, so they are not shuffled on them. The distinct
+    # names are stored, then counted and joined.
+    by_name = registry_name_match(staged, crosswalk).checkpoint(eager=True).select(
         F.col("nom_barri").alias("_nom"), F.col("barrio_id").alias("_by_name")
     )
     return (
         staged.join(broadcast_if_small(by_code), F.col("codi_barri") == F.col("_codi"), "left")
-        .join(by_name, F.col("nom_barri") == F.col("_nom"), "left")
+        .join(broadcast_if_small(by_name), F.col("nom_barri") == F.col("_nom"), "left")
         .select(
             "expediente",
             "snapshot_date",

@@ -2,7 +2,8 @@
 
 Why the register grows, which nights were taken between scrapes, whether rents
 follow registered dwellings, which listings to inspect first, and whether
-coordinates agree with the neighbourhood on record.
+coordinates agree with the neighbourhood on record, where seasonal letting spreads,
+and whether rents are higher where entire homes are let more densely.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwatch.config import CAT_NONEXISTENT, DEFAULT_MARKET, PATTERNS, Market
-from rentwatch.operators.analytics import licence_patterns, neighbouring_dates
+from rentwatch.config import CAT_NONEXISTENT, CAT_SEASONAL, DEFAULT_MARKET, PATTERNS, Market
+from rentwatch.operators.analytics import licence_patterns, neighbouring_dates, rank_correlation
 from rentwatch.operators.geo import wkt_polygons
 from rentwatch.operators.joins import broadcast_if_small
 from rentwatch.operators.licences import EVIDENCE_BROADCAST_ROWS
@@ -31,9 +32,11 @@ def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
     compare with, so its changes are NULL.
     """
     cases = staged.select("expediente", "snapshot_date").distinct()
+    # One row per register snapshot, read twice below.
+    dates = neighbouring_dates(cases).checkpoint(eager=True)
     own = Window.partitionBy("expediente").orderBy("snapshot_date")
     year = F.nullif(F.regexp_extract("expediente", r"^[0-9]{2}-([0-9]{4})-[0-9]+\z", 1), F.lit("")).cast("int")
-    seen = cases.join(neighbouring_dates(cases), "snapshot_date").select(
+    seen = cases.join(dates, "snapshot_date").select(
         "snapshot_date",
         "_before",
         "_after",
@@ -58,7 +61,7 @@ def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
         *[F.sum(f"e.{c}").alias(c) for c in ("held", "new", "back", "gone")]
     )
     compared = F.col("_before").isNotNull()
-    return counts.join(neighbouring_dates(cases), "snapshot_date").select(
+    return counts.join(dates, "snapshot_date").select(
         "snapshot_date",
         "anio",
         F.col("held").alias("expedientes"),
@@ -141,7 +144,8 @@ def inspection_list(categories: DataFrame, licences: DataFrame, scrapes: DataFra
     rows = latest_snapshot(categories, scrapes=scrapes)
     shared = licence_patterns(rows, market).where(F.col("patron") == PATTERNS[3]).select("hutb_num", F.lit(True).alias("_shared"))
     first_held = licences.groupBy("hutb_num").agg(F.min("snapshot_date").alias("_first_held"))
-    evidence = first_held.join(shared, "hutb_num", "full")
+    # Counted for its size and then joined, so it is stored first.
+    evidence = first_held.join(shared, "hutb_num", "full").checkpoint(eager=True)
     flags = {
         "inexistente": F.col("categoria") == CAT_NONEXISTENT,
         "dado_de_baja": ~F.col("hutb_en_registro") & (F.col("_first_held") < F.col("registry_snapshot")),
@@ -233,3 +237,96 @@ def neighbourhood_by_position(facts: DataFrame, licences: DataFrame, crosswalk:
         "fuente", "id", "snapshot_date", "barrio_id", "barrio_id_posicion",
         (F.col("barrio_id") == F.col("barrio_id_posicion")).alias("coincide"),
     )
+
+
+def seasonal_let_watch(categories: DataFrame) -> DataFrame:
+    """Seasonal lets per scrape and neighbourhood, by the registration they declare.
+
+    ``categories`` are licence check rows with their compliance category. ``desplazados``
+    counts seasonal listings that the scrape before held in another category; it is
+    NULL in the first scrape.
+    """
+    own = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    rows = categories.select(
+        "snapshot_date",
+        F.coalesce("barrio_id", F.lit("")).alias("barrio_id"),
+        "license_type",
+        (F.col("categoria") == CAT_SEASONAL).alias("seasonal"),
+        F.lag("snapshot_date").over(own).alias("_last"),
+        (F.lag("categoria").over(own) != CAT_SEASONAL).alias("_other"),
+    )
+    # Sums without the dates of other scrapes first, so that few rows meet them.
+    sums = rows.groupBy("snapshot_date", "barrio_id", "_last").agg(
+        F.count("*").alias("anuncios"),
+        F.count_if("seasonal").alias("temporada"),
+        F.count_if(F.col("seasonal") & (F.col("license_type") == "registro_nacional_no_turistico")).alias("no_turistico"),
+        F.count_if(F.col("seasonal") & (F.col("license_type") == "registro_nacional_turistico")).alias("turistico"),
+        F.count_if(F.col("seasonal") & F.col("_other")).alias("_moved"),
+    ).checkpoint(eager=True)
+    moved = F.when(F.col("_before").isNotNull(), F.when(F.col("_last") == F.col("_before"), F.col("_moved")).otherwise(0))
+    counts = ("anuncios", "temporada", "no_turistico", "turistico")
+    found = sums.join(neighbouring_dates(sums), "snapshot_date").groupBy("snapshot_date", "barrio_id").agg(
+        *[F.sum(c).alias(c) for c in counts], F.sum(moved).alias("desplazados")
+    )
+    return found.select(
+        "snapshot_date", "barrio_id", "anuncios", "temporada",
+        (100.0 * F.col("temporada") / F.col("anuncios")).alias("pct_temporada"),
+        "no_turistico", "turistico",
+        (F.col("temporada") - F.col("no_turistico") - F.col("turistico")).alias("sin_registro"),
+        "desplazados",
+    )
+
+
+def shape_areas(shapes: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
+    """``km2`` of each ``codi`` of ``shapes``: outer rings less holes, on a sphere.
+
+    Edges are straight in degrees. The area under an edge is its width in longitude
+    times the mean sine of its latitudes; over a closed ring these add up to the
+    ring's area, whichever constant is taken off the sines.
+    """
+    rings = shapes.select("codi", F.explode(wkt_polygons("geometria_wgs84")).alias("rings"))
+    rings = rings.select("codi", F.posexplode("rings").alias("ring", "line"))
+    base = F.sin(F.radians(F.get("line", 0)[1]))
+
+    def under(a: Column, b: Column) -> Column:
+        half = F.radians(b[1] - a[1]) / 2
+        mean = F.sin(F.radians((a[1] + b[1]) / 2)) * F.when(half == 0, 1.0).otherwise(F.sin(half) / half)
+        return F.radians(b[0] - a[0]) * (mean - base)
+
+    strips = F.zip_with(F.slice("line", F.lit(1), F.size("line") - 1), F.slice("line", F.lit(2), F.size("line") - 1), under)
+    size = F.abs(F.aggregate(strips, F.lit(0.0), lambda total, s: total + s)) * (market.earth_radius_m / 1000) ** 2
+    return rings.groupBy("codi").agg(F.sum(F.when(F.col("ring") == 0, size).otherwise(-size)).alias("km2"))
+
+
+def entire_home_density(
+    facts: DataFrame, crosswalk: DataFrame, shapes: DataFrame, rent_quarter: DataFrame, market: Market = DEFAULT_MARKET
+) -> DataFrame:
+    """Entire homes let per km2 and rent per m2 of every neighbourhood and quarter, and their rank correlation.
+
+    ``facts`` carry the staged room type. Neighbourhoods without listings have a density of
+    zero; without a shape it is NULL.
+    """
+    quarter = F.trunc("snapshot_date", "quarter").alias("quarter_start")
+    homes = facts.groupBy("barrio_id", quarter).agg(
+        F.count_distinct(F.when(F.col("room_type") == market.entire_home, F.col("listing_id"))).alias("enteros")
+    ).checkpoint(eager=True)
+    codes = crosswalk.select("barrio_id", F.col("codi_barri").cast("int").alias("codi")).distinct()
+    areas = shape_areas(shapes.where("tipus = 'barri'"), market).withColumn("codi", F.col("codi").try_cast("int"))
+    sized = codes.join(areas, "codi", "left").groupBy("barrio_id").agg(F.sum("km2").alias("km2"))
+    # One row with the few quarters that have listings.
+    quarters = F.broadcast(homes.agg(F.collect_set("quarter_start").alias("quarters")))
+    every = sized.join(quarters).select("barrio_id", "km2", F.explode("quarters").alias("quarter_start"))
+    count = F.coalesce("enteros", F.lit(0).cast("bigint"))
+    rows = (
+        every.join(homes, ["barrio_id", "quarter_start"], "left")
+        .join(rent_quarter.select("barrio_id", "quarter_start", "rent_price_per_m2"), ["barrio_id", "quarter_start"], "left")
+        .select(
+            "quarter_start", "barrio_id", count.alias("enteros"), "km2",
+            F.round(F.try_divide(count.cast("double"), F.col("km2")), 3).alias("densidad"),
+            F.col("rent_price_per_m2").cast("double").alias("rent_price_per_m2"),
+        )
+        .checkpoint(eager=True)
+    )
+    both = rows.select("quarter_start", F.col("densidad").alias("x"), F.col("rent_price_per_m2").alias("y"))
+    related = rank_correlation(both, "quarter_start").withColumnRenamed("rho", "correlacion")
+    return rows.join(related, "quarter_start", "left").select(*rows.columns, "correlacion")

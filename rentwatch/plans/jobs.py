@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from rentwatch.plans.pipeline import STUDY_MODELS, Pipeline
 from rentwatch.plans.reports import STUDY
 from rentwatch.sources import registry as R
 from rentwatch.sources.dwellings import area_features
+from rentwatch.sources.history_store import HistoryStore
 from rentwatch.sources.listings import latest_snapshot, read_csv_snapshots
 from rentwatch.sources.rent import check_cube_contract
 from rentwatch.sources.sinks import (
@@ -61,17 +62,15 @@ class QualityError(RuntimeError):
     """At least one declared assertion failed."""
 
 
-def verify_grain(df: DataFrame, model: str, keys: list[str]) -> DataFrame:
-    """Checkpoint ``df``, fail if a key combination repeats, else return the checkpoint.
+def verify_grain(model: str, *keys: str) -> Callable[[DataFrame], None]:
+    """A check that fails if a key combination repeats."""
 
-    The check reads the checkpointed rows, so the model is computed once for
-    both the check and the write that follows.
-    """
-    staged = df.checkpoint(eager=True)
-    failures = check_grain({model: staged}, [(model, tuple(keys))]).first()["failures"]
-    if failures:
-        raise GrainError(f"{model}: {failures} repeated ({', '.join(keys)}) combinations")
-    return staged
+    def check(rows: DataFrame) -> None:
+        failures = check_grain({model: rows}, [(model, keys)]).first()["failures"]
+        if failures:
+            raise GrainError(f"{model}: {failures} repeated ({', '.join(keys)}) combinations")
+
+    return check
 
 
 # --- loads ------------------------------------------------------------------------
@@ -93,7 +92,9 @@ def _load(df: DataFrame, path: str, partition_by: list[str], feed: str) -> DataF
 
 def load_listing_table(p: Pipeline, ws: Workspace) -> DataFrame:
     """Stage listings into one partition per scrape, after verifying the grain."""
-    listings = verify_grain(p.listings, "listing_snapshot_load", ["listing_id", "snapshot_date"])
+    # Partitions are replaced in place, so the rows are checked before.
+    listings = p.listings.checkpoint(eager=True)
+    verify_grain("listing_snapshot_load", "listing_id", "snapshot_date")(listings)
     return _load(listings, ws.path("listing_snapshot_load"), ["snapshot_date"], "listings")
 
 
@@ -221,16 +222,15 @@ def ingest(p: Pipeline, ws: Workspace, only: str | None = None) -> DataFrame:
 
 def publish_facts(p: Pipeline, ws: Workspace) -> DataFrame:
     """Listing facts, partitioned by scrape and sorted for neighbourhood filters."""
-    facts = verify_grain(p.facts, "listing_facts", ["listing_id", "snapshot_date"])
-    path = ws.path("listing_facts")
-    publish(facts, path, sort_by=FACT_ORDER, partition_by=["snapshot_date"])
+    path, check = ws.path("listing_facts"), verify_grain("listing_facts", "listing_id", "snapshot_date")
+    publish(p.facts, path, sort_by=FACT_ORDER, partition_by=["snapshot_date"], check=check)
     return read_table(p.spark, path).select(*M.FACT_COLUMNS)
 
 
 def publish_mart(p: Pipeline, ws: Workspace) -> str:
     """The flagship mart written sorted by (barrio_id, quarter_start); returns its path."""
-    mart = verify_grain(p.mart, "barrio_quarter_mart", ["barrio_id", "quarter_start"])
-    return publish(mart, ws.path("barrio_quarter_mart"), sort_by=["barrio_id", "quarter_start"])
+    keys = ("barrio_id", "quarter_start")
+    return publish(p.mart, ws.path("barrio_quarter_mart"), sort_by=keys, check=verify_grain("barrio_quarter_mart", *keys))
 
 
 def barrio_series(spark: SparkSession, mart_path: str, barrio_id: str) -> DataFrame:
@@ -327,51 +327,34 @@ def publish_study_reports(p: Pipeline, ws: Workspace) -> DataFrame:
 # --- history ------------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class HistoryStore:
-    """Versions of the listing history; the newest complete one is current."""
-
-    ws: Workspace
-
-    @property
-    def path(self) -> str:
-        return self.ws.path("listing_history")
-
-    def current(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
-        n = newest_version(spark, self.path)
-        return (0, None) if n is None else (n, read_table(spark, self.path))
-
-
 def replay_history(listings: DataFrame, store: HistoryStore) -> DataFrame:
-    """Rebuild the whole history from staged listings into a new version folder."""
-    spark = listings.sparkSession
-    path = publish(history_replay(listings), store.path, sort_by=["listing_id", "valid_from"])
-    return read_table(spark, path).select(*HISTORY_COLUMNS)
+    """Rebuild the whole history from staged listings."""
+    store.rebuild(history_replay(listings))
+    return store.read(listings.sparkSession).select(*HISTORY_COLUMNS)
 
 
 def apply_history(listings: DataFrame, store: HistoryStore, at: dt.date | None = None) -> DataFrame:
-    """Apply one scrape (default the newest) to the current history, into a new folder.
+    """Apply one scrape (default the newest) to the stored history.
 
-    A scrape older than the newest stored ``valid_from`` is refused; rebuilding
-    with :func:`replay_history` is the way to take it in. A failed write leaves
-    no ``_SUCCESS`` marker, so the next run starts from the last complete version.
+    Only open versions are read and written. A scrape older than the newest stored
+    ``valid_from`` is refused; rebuilding with :func:`replay_history` is the way to
+    take it in. After a failed write the next run starts from the last complete step.
     """
     spark = listings.sparkSession
     if at is None:
         at = listings.agg(F.max("snapshot_date")).first()[0]
-    _, hist = store.current(spark)
-    if hist is None:
-        hist = spark.createDataFrame([], history_replay(listings).schema)
-        newest = None
-    else:
-        newest = hist.agg(F.max("valid_from")).first()[0]
+    snap = listings.where(F.col("snapshot_date") == F.lit(at).cast("date"))
+    if store.current(spark) is None:
+        return replay_history(snap, store)
+    opened = store.open_versions(spark)
+    # A listing's newest version is open, so the newest date is among these.
+    newest = opened.agg(F.max("valid_from")).first()[0]
     if newest is not None and at < newest:
         raise StaleSnapshotError(
             f"scrape {at} is older than the stored history ({newest}); run the full history replay"
         )
-    snap = listings.where(F.col("snapshot_date") == F.lit(at).cast("date"))
-    path = publish(history_apply(hist, snap, newest), store.path, sort_by=["listing_id", "valid_from"])
-    return read_table(spark, path).select(*HISTORY_COLUMNS)
+    store.advance(history_apply(opened, snap, newest))
+    return store.read(spark).select(*HISTORY_COLUMNS)
 
 
 # --- quality and the quarterly run ---------------------------------------------------
@@ -391,11 +374,8 @@ def run_quality(p: Pipeline, ws: Workspace, raise_on_failure: bool = True) -> Da
     return stored
 
 
-def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_failure: bool = True) -> DataFrame:
-    """Load all feeds, build every model and the history, then check quality and freshness.
-
-    Returns the freshness table; the quality report is written beside the models.
-    """
+def store_models(p: Pipeline, ws: Workspace) -> Pipeline:
+    """Load all feeds, store every model and the history, and return a pipeline that reads them."""
     ingest(p, ws)
     p = Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws)
     publish_study_models(p, ws)
@@ -404,6 +384,15 @@ def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_fai
     publish(p.property_types, ws.path("property_type_dimension"))
     publish(p.price_changes, ws.path("price_changes"))
     replay_history(p.listings, HistoryStore(ws))
+    return Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws).use_stored_models(ws)
+
+
+def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_failure: bool = True) -> DataFrame:
+    """Load all feeds, build every model and the history, then check quality and freshness.
+
+    Returns the freshness table; the quality report is written beside the models.
+    """
+    stored = store_models(p, ws)
     freshness = source_freshness(
         {name: getattr(p.feeds, name) for name in (
             "listing_snapshots", "calendar_days", "area_feature_files",
@@ -412,6 +401,5 @@ def quarterly_refresh(p: Pipeline, ws: Workspace, now: dt.datetime, raise_on_fai
         now,
     )
     publish(freshness, ws.path("source_freshness"))
-    stored = Pipeline(p.spark, p.folder, p.market).use_stored_staging(ws).use_stored_models(ws)
     run_quality(stored, ws, raise_on_failure=raise_on_failure)
     return read_table(p.spark, ws.path("source_freshness"))

@@ -24,6 +24,7 @@ from rentwatch.sources import dwellings as D
 from rentwatch.sources import listings as S
 from rentwatch.sources import registry as R
 from rentwatch.sources import rent as RC
+from rentwatch.sources.history_store import HistoryStore
 from rentwatch.sources.sinks import is_stored, read_table
 from rentwatch.sources.tables import Feeds, checkpoint_root
 
@@ -52,7 +53,6 @@ STORED_MODELS = STUDY_MODELS | {
     "located": "registry_located",
     "property_types": "property_type_dimension",
     "price_changes": "price_changes",
-    "history": "listing_history",
 }
 
 
@@ -64,6 +64,7 @@ class Pipeline:
         self.folder = folder
         self.market = market
         self.feeds = Feeds(spark, folder)
+        self.stored_listings = False
         # Shared results are checkpointed; make sure the session names a folder.
         checkpoint_root(spark)
 
@@ -82,6 +83,7 @@ class Pipeline:
         if "listings" in self.__dict__:
             self.__dict__["listings"] = self.listings.select(*S.LISTING_COLUMNS)
             self.__dict__["scrapes"] = self.listings.select("snapshot_date")
+            self.stored_listings = True
         return self
 
     def use_stored_models(self, root) -> "Pipeline":
@@ -91,6 +93,8 @@ class Pipeline:
         table is still built.
         """
         self._read_stored(root, STORED_MODELS)
+        if (history := HistoryStore(root).read(self.spark)) is not None:
+            self.__dict__["history"] = history
         if "facts" in self.__dict__:
             self.__dict__["scrapes"] = self.facts.select("snapshot_date")
         if "categories_wide" in self.__dict__:
@@ -168,6 +172,11 @@ class Pipeline:
         """Facts with the staged room type and licence classes, for the licence check."""
         return L.with_licence(M.listing_facts(self.listings, self.crosswalk, extra=("room_type", "name")))
 
+    @cached_property
+    def checked_rows(self) -> DataFrame:
+        """The rows of the licence check, which reads them twice: kept once staging them is not a plain read."""
+        return self.facts_wide if self.stored_listings else self.facts_wide.checkpoint(eager=True)
+
     # --- rent ---------------------------------------------------------------------
 
     @cached_property
@@ -232,7 +241,7 @@ class Pipeline:
     @cached_property
     def check_wide(self) -> DataFrame:
         """Licence check rows plus the listing's coordinates, name and price."""
-        return L.listing_licence_check(self.facts_wide, self.as_of, self.licences, self.market)
+        return L.listing_licence_check(self.checked_rows, self.as_of, self.licences, self.market)
 
     @cached_property
     def licence_check(self) -> DataFrame:

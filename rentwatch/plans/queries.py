@@ -414,8 +414,12 @@ def mapping_coverage(spark, folder):
 
 
 def quality_report(spark, folder):
-    """Writes the report; failures are reported in it rather than raised here."""
-    return J.run_quality(_p(spark, folder), Workspace.fresh(spark), raise_on_failure=False)
+    """Stores every table that the assertions name and writes the report on them.
+
+    Failures are reported in it rather than raised here.
+    """
+    ws = Workspace.fresh(spark)
+    return J.run_quality(J.store_models(_p(spark, folder), ws), ws, raise_on_failure=False)
 
 
 def quarterly_refresh(spark, folder, now: dt.datetime = FRESHNESS_NOW):
@@ -516,6 +520,15 @@ def inspection_list(spark, folder):
     return ST.inspection_list(p.categories_wide, p.licences, p.scrapes, p.market)
 
 
+def seasonal_let_watch(spark, folder):
+    return ST.seasonal_let_watch(_p(spark, folder).categories_wide)
+
+
+def entire_home_density(spark, folder):
+    p = _p(spark, folder)
+    return ST.entire_home_density(p.facts_wide, p.crosswalk, p.feeds.area_shapes, p.rent_quarter, p.market)
+
+
 def neighbourhood_by_position(spark, folder):
     p = _p(spark, folder)
     return ST.neighbourhood_by_position(p.facts, p.licences, p.crosswalk, p.feeds.area_shapes)

@@ -8,7 +8,7 @@ repeated or restarted at any time and never removes what an earlier run wrote.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,24 +111,43 @@ def publish(
     path: str,
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Write a model as a new version of a table, range-partitioned and sorted on ``sort_by``; return its folder.
 
     Sorting on write clusters rows by the usual filter columns so Parquet
-    min/max statistics skip row groups at read time.
+    min/max statistics skip row groups at read time. ``check`` reads the written
+    rows before anyone else does: if it raises, the version stays incomplete
+    and readers keep the one before.
     """
-    out = df
+    out, spark = df, df.sparkSession
     if sort_by:
         order = [*partition_by, *[c for c in sort_by if c not in partition_by]]
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*order)
-    target = version_path(path, max(versions(df.sparkSession, path), default=0) + 1)
+    target = version_path(path, max(versions(spark, path), default=0) + 1)
     writer = out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if check:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    if check:
+        check(spark.read.schema(df.schema).parquet(target))
+        fs, marker = _folder(spark, f"{target}/_SUCCESS")
+        fs.create(marker).close()
     return target
 
 
+def earlier_versions(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """Folders of a published table that nothing reads any more, but for the ``keep`` newest complete versions.
+
+    The library removes no stored data; these are safe to delete or archive.
+    """
+    found = versions(spark, path)
+    kept = sorted(n for n, complete in found.items() if complete)[-keep:]
+    return [version_path(path, n) for n in sorted(found) if kept and n < kept[0]]
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a table: a complete version, or committed partitions.
 

@@ -190,3 +190,14 @@ def test_lenient_casts_match_plain_python(spark, texts):
         got = one_col(spark, texts, lambda c: lenient_int(c, kind, signed=signed))
         assert got == [_py_int(t, lo, hi, signed) for t in texts], kind
     assert one_col(spark, texts, lenient_double) == [_py_double(t) for t in texts]
+
+
+def test_date_parts_at_year_ends_and_sundays(spark):
+    from rentwatch.functions.domain import date_parts
+
+    days = [dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 29), dt.date(2026, 6, 28), None]
+    found = spark.createDataFrame([(d,) for d in days], "day date").select("day", *[c.alias(n) for n, c in date_parts("day").items()])
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {
+        d: (d.year, (d.month + 2) // 3, dt.date(d.year, (d.month - 1) // 3 * 3 + 1, 1), d.month, d.isoweekday()) if d else (None,) * 5
+        for d in days
+    }

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pandas as pd
@@ -214,18 +215,42 @@ def test_incremental_facts_adds_only_newer_scrapes(spark, sf0001):
 
 def test_history_store_refuses_older_scrape_and_keeps_versions(spark, sf0001):
     from rentwatch.operators.history import StaleSnapshotError
-    from rentwatch.plans.jobs import HistoryStore, apply_history, replay_history
+    from rentwatch.plans.jobs import apply_history, replay_history
     from rentwatch.plans.pipeline import Pipeline
+    from rentwatch.sources.history_store import HistoryStore
     from rentwatch.sources.tables import Workspace
 
     listings = Pipeline(spark, sf0001).listings
     store = HistoryStore(Workspace.fresh(spark))
     replay_history(listings.where(F.col("snapshot_date") <= D3), store)
+    closed = spark.read.parquet(f"{store.current(spark)}/closed")
+    written = {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in closed.inputFiles()}
     applied = apply_history(listings, store, D4)
+    # Versions closed earlier are not written again.
+    assert written and written == {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in written}
     full = replay_history(listings, HistoryStore(Workspace.fresh(spark)))
     assert versions(applied) == versions(full)
     again = apply_history(listings, store, D4)
     assert versions(again) == versions(applied)
     with pytest.raises(StaleSnapshotError, match="full history replay"):
         apply_history(listings, store, D2)
-    assert store.current(spark)[0] == 3
+    # A step that failed before its open versions were complete does not count.
+    left = applied.where("valid_to is not null").limit(5).withColumn("step", F.lit(9))
+    left.write.partitionBy("step").mode("append").parquet(f"{store.current(spark)}/closed")
+    assert versions(store.read(spark)) == versions(applied)
+
+
+def test_a_version_that_fails_its_check_is_not_read(spark):
+    from rentwatch.plans.jobs import GrainError, verify_grain
+    from rentwatch.sources.sinks import earlier_versions, publish, read_table
+    from rentwatch.sources.tables import Workspace
+
+    path, check = Workspace.fresh(spark).path("numbers"), verify_grain("numbers", "id")
+    publish(spark.range(3), path, check=check)
+    with pytest.raises(GrainError, match="1 repeated"):
+        publish(spark.range(3).union(spark.range(1)), path, check=check)
+    assert read_table(spark, path).count() == 3
+    newest = publish(spark.range(4), path, sort_by=["id"], check=check)
+    assert read_table(spark, path).count() == 4 and newest.endswith("v00003")
+    assert earlier_versions(spark, path, keep=1) == [f"{path}/v00001", f"{path}/v00002"]
+    assert earlier_versions(spark, path) == []

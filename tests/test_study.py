@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from rentwatch.config import CAT_NONEXISTENT
+from rentwatch.config import CAT_NONEXISTENT, CAT_SEASONAL, CAT_VALID
 from rentwatch.operators import study as S
 from rentwatch.plans import jobs as J
 from rentwatch.sources.tables import Workspace
@@ -128,3 +128,52 @@ def test_crosswalk_load_reports_failed_checks_and_keeps_all_rows(spark, tmp_path
     checks = J.read_table(spark, ws.path("crosswalk_checks")).collect()
     assert len(checks) == 8
     assert [r["rule"] for r in checks if r["failures"]] == ["unique"]
+
+
+def test_seasonal_lets_count_listings_that_moved_into_them(spark):
+    none, other, tourist = "sin_licencia", "registro_nacional_no_turistico", "registro_nacional_turistico"
+    data = [
+        (1, D[0], "a", CAT_SEASONAL, none), (2, D[0], "a", CAT_VALID, "hutb"), (3, D[0], "a", CAT_VALID, "hutb"),
+        (1, D[1], "a", CAT_SEASONAL, other), (2, D[1], "b", CAT_SEASONAL, tourist), (4, D[1], "", CAT_VALID, "hutb"),
+        # The third listing was absent from the scrape before, so it did not move.
+        (3, D[2], "a", CAT_SEASONAL, other), (4, D[2], "", CAT_SEASONAL, None), (2, D[2], "b", CAT_SEASONAL, tourist),
+    ]
+    found = S.seasonal_let_watch(spark.createDataFrame(
+        data, "listing_id long, snapshot_date date, barrio_id string, categoria string, license_type string"
+    ))
+    assert rows(found, "snapshot_date", "barrio_id") == {
+        (D[0], "a"): (3, 1, pytest.approx(100 / 3), 0, 0, 1, None),
+        (D[1], "a"): (1, 1, 100, 1, 0, 0, 0),
+        (D[1], "b"): (1, 1, 100, 0, 1, 0, 1),
+        (D[1], ""): (1, 0, 0, 0, 0, 0, 0),
+        (D[2], "a"): (1, 1, 100, 1, 0, 0, 0),
+        (D[2], "b"): (1, 1, 100, 0, 1, 0, 0),
+        (D[2], ""): (1, 1, 100, 0, 0, 1, 1),
+    }
+
+
+def test_density_of_entire_homes_and_rent(spark):
+    # A square of a tenth of a degree with a hole of a quarter of it, and two squares as one shape.
+    square = lambda x, y, d: f"({x} {y}, {x + d} {y}, {x + d} {y + d}, {x} {y + d}, {x} {y})"
+    shapes = [("01", "barri", f"POLYGON ({square(2, 41, 0.1)}, {square(2, 41, 0.05)})"),
+              ("02", "barri", f"MULTIPOLYGON (({square(3, 0, 0.1)}), ({square(4, 0, 0.1)}))"), ("01", "districte", f"POLYGON ({square(0, 0, 9)})")]
+    band = lambda x, y, d: 6371.0088**2 * math.radians(d) * (math.sin(math.radians(y + d)) - math.sin(math.radians(y)))
+    first, second = band(2, 41, 0.1) - band(2, 41, 0.05), 2 * band(3, 0, 0.1)
+    facts = [(1, D[0], "a", "Entire home/apt"), (1, D[0], "a", "Entire home/apt"), (2, D[0], "a", "Private room"),
+             (3, D[0], "b", "Entire home/apt"), (4, D[0], "b", "Entire home/apt"), (5, D[1], "", "Entire home/apt")]
+    q = [dt.date(2025, 1, 1), dt.date(2025, 4, 1)]
+    found = S.entire_home_density(
+        spark.createDataFrame(facts, "listing_id long, snapshot_date date, barrio_id string, room_type string"),
+        spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "barrio_id string, codi_barri int"),
+        spark.createDataFrame(shapes, "codi string, tipus string, geometria_wgs84 string"),
+        spark.createDataFrame([("a", q[0], 20.0), ("b", q[0], 10.0), ("c", q[0], 5.0)], "barrio_id string, quarter_start date, rent_price_per_m2 double"),
+    )
+    near = pytest.approx
+    assert rows(found, "quarter_start", "barrio_id") == {
+        (q[0], "a"): (1, near(first), round(1 / first, 3), 20.0, near(-1.0 if 2 / second > 1 / first else 1.0)),
+        (q[0], "b"): (2, near(second), round(2 / second, 3), 10.0, near(-1.0 if 2 / second > 1 / first else 1.0)),
+        (q[0], "c"): (0, None, None, 5.0, near(-1.0 if 2 / second > 1 / first else 1.0)),
+        (q[1], "a"): (0, near(first), 0.0, None, None),
+        (q[1], "b"): (0, near(second), 0.0, None, None),
+        (q[1], "c"): (0, None, None, None, None),
+    }
