@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 from rentwatch.sources.tables import Workspace
 
 # Text handled at once inside a task, so that working arrays stay small.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 NO_ID = -(1 << 63)
 # Bits of the filter that stands for a set of ids: 8 MB, whatever the size of the set.
 FILTER_SLOTS = 1 << 26
