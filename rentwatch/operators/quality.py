@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import FRESHNESS_LIMITS, LICENSE_TYPES, ROOM_TYPES
@@ -297,3 +297,35 @@ def quality_report(
         F.when(F.col("failures") == 0, "pass").when(warn_only, "warn").otherwise("fail")
     )
     return report.select("model", "check", "columns", "failures", status.alias("status"))
+
+
+def raw_load_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Size, loads and repeated rows of every partition of the raw tables, to find overlapping or wrong loads.
+
+    ``filas_repetidas`` counts rows that an earlier load of the partition brought already,
+    equal in all columns but the time of the load and the file's name. Rows that repeat
+    within one load do not count. ``cambio_pct`` compares with the partition before.
+    """
+    parts = []
+    for source, raw in feeds.items():
+        cells = [F.coalesce(F.col(c).cast("string"), F.lit("\x02")) for c in raw.columns if c not in ("_loaded_at", "file_name")]
+        parts.append(raw.select(
+            F.lit(source).alias("source"),
+            F.col("_snapshot_date").alias("snapshot_date"),
+            (F.col("stat_id") if "stat_id" in raw.columns else F.lit(None).cast("string")).alias("stat_id"),
+            F.md5(F.concat_ws("\x01", *cells)).alias("_row"),
+            "_loaded_at",
+        ))
+    partition = ["source", "snapshot_date", "stat_id"]
+    # Rows of a partition are counted by content and load first, so that no partition meets in one task.
+    loads = reduce(DataFrame.unionByName, parts).groupBy(*partition, "_row", "_loaded_at").agg(F.count("*").alias("n"))
+    contents = loads.groupBy(*partition, "_row").agg(
+        F.sum("n").alias("n"), F.min_by("n", "_loaded_at").alias("first"), F.collect_set("_loaded_at").alias("times")
+    )
+    found = contents.groupBy(*partition).agg(
+        F.sum("n").alias("filas"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("times")))).cast("bigint").alias("cargas"),
+        F.sum(F.col("n") - F.col("first")).alias("filas_repetidas"),
+    )
+    before = F.lag("filas").over(Window.partitionBy("source", "stat_id").orderBy("snapshot_date"))
+    return found.withColumn("cambio_pct", 100 * (F.col("filas") / before - 1))

@@ -413,6 +413,12 @@ def mapping_coverage(spark, folder):
     return Q.mapping_coverage(latest_snapshot(p.listings, scrapes=p.scrapes), p.crosswalk)
 
 
+def raw_load_audit(spark, folder):
+    feeds = _p(spark, folder).feeds
+    dated = ("listing_snapshots", "calendar_days", "area_feature_files", "rent_cubes", "dwelling_counts")
+    return Q.raw_load_audit({name: getattr(feeds, name) for name in dated})
+
+
 def quality_report(spark, folder):
     """Stores every table that the assertions name and writes the report on them.
 

@@ -254,3 +254,24 @@ def test_a_version_that_fails_its_check_is_not_read(spark):
     assert read_table(spark, path).count() == 4 and newest.endswith("v00003")
     assert earlier_versions(spark, path, keep=1) == [f"{path}/v00001", f"{path}/v00002"]
     assert earlier_versions(spark, path) == []
+
+
+def test_raw_load_audit_counts_rows_of_earlier_loads(spark):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [
+        ("1", None, "x", D1, early), ("1", None, "x", D1, early),  # repeats within one load
+        (None, "1", "x", D1, late),  # another row: the NULL is elsewhere
+        ("1", None, "y", D1, late), ("2", None, "y", D1, late),
+        ("1", None, "x", D2, late),
+    ]
+    raw = spark.createDataFrame(rows, "a string, b string, file_name string, _snapshot_date date, _loaded_at timestamp")
+    cubes = raw.limit(0).withColumn("stat_id", F.lit("s")).union(spark.createDataFrame(
+        [("1", None, "f", D1, early, "s"), ("1", None, "f", D1, late, "t")],
+        "a string, b string, file_name string, _snapshot_date date, _loaded_at timestamp, stat_id string"))
+    got = {tuple(r[:3]): tuple(r[3:]) for r in Q.raw_load_audit({"feed": raw, "cubes": cubes}).collect()}
+    assert got == {
+        ("feed", D1, None): (5, 2, 1, None),
+        ("feed", D2, None): (1, 1, 0, pytest.approx(-80)),
+        ("cubes", D1, "s"): (1, 1, 0, None),
+        ("cubes", D1, "t"): (1, 1, 0, None),
+    }
