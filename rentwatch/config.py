@@ -13,6 +13,9 @@ from dataclasses import dataclass, field
 @dataclass(frozen=True)
 class Market:
     city: str = "Barcelona"
+    # Paths of feed tables kept outside the market's folder, by feed; None where
+    # the market has no such feed (only ``rent_cubes`` may be missing).
+    feeds: dict[str, str | None] = field(default_factory=dict)
     # Statistics-office municipality code of the city (first five digits of a
     # census-district code).
     municipality: str = "08019"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from rentwatch.operators.quality import (
 from rentwatch.plans.pipeline import STUDY_MODELS, Pipeline
 from rentwatch.plans.reports import STUDY
 from rentwatch.sources import registry as R
-from rentwatch.sources.dwellings import area_features
+from rentwatch.sources.dwellings import WORKBOOK_COLUMNS, area_features, workbook_dwellings
 from rentwatch.sources.history_store import HistoryStore
 from rentwatch.sources.listings import latest_snapshot, read_csv_snapshots
 from rentwatch.sources.rent import check_cube_contract
@@ -45,6 +45,7 @@ from rentwatch.sources.sinks import (
     publish,
     read_table,
     replace_files,
+    replace_partition,
     replace_partitions,
     version_path,
 )
@@ -165,6 +166,17 @@ def load_landed_registry(spark: SparkSession, landed: str, ws: Workspace, market
     return read_table(spark, table).select("path", "snapshot_date", *REGISTRY_COLUMNS)
 
 
+def load_landed_workbooks(spark: SparkSession, landed: str, path: str) -> DataFrame:
+    """Load every workbook of dwelling counts below ``landed`` into a raw table, one partition per period.
+
+    The periods found are replaced whole; those no longer landed stay.
+    """
+    files = R.landed_files(spark, landed).where(F.col("path").endswith(".xlsx"))
+    rows = workbook_dwellings(files).withColumn("_loaded_at", F.current_timestamp())
+    replace_partitions(rows, path, ["_snapshot_date"])
+    return read_table(spark, path).select(*WORKBOOK_COLUMNS, "file_name", "_snapshot_date", "_loaded_at")
+
+
 CROSSWALK_SCHEMA = (
     "airbnb_neighbourhood string, barrio_id string, barrio_label string, distrito_id string, "
     "distrito_label string, codi_barri int, nom_barri_oficial string, codi_districte int"
@@ -233,6 +245,32 @@ def publish_mart(p: Pipeline, ws: Workspace) -> str:
     return publish(p.mart, ws.path("barrio_quarter_mart"), sort_by=keys, check=verify_grain("barrio_quarter_mart", *keys))
 
 
+MARKET_MART_SCHEMA = (
+    "market string, barrio_id string, quarter_start date, "
+    "listings_activos bigint, pct_alojamiento_entero double, precio_medio_noche double, "
+    "rent_price_monthly double, rent_price_per_m2 double, "
+    "var_listings_activos bigint, var_pct_alojamiento_entero double, var_precio_medio_noche double, "
+    "var_rent_price_monthly double, var_rent_price_per_m2 double"
+)
+
+
+def load_market_marts(spark: SparkSession, folder: str, markets: Mapping[str, Market], path: str) -> DataFrame:
+    """Build the flagship mart of each named market and store it as that market's partition.
+
+    Every market is built on its own by the same models from its own feeds, so equal ids
+    in two markets never meet. Its partition is replaced whole; other markets, also those
+    stored by earlier runs, stay as they are. Returns the marts of all stored markets.
+    """
+    check = verify_grain("barrio_quarter_mart", "barrio_id", "quarter_start")
+    for name, market in markets.items():
+        # Partitions are replaced in place, so the rows are checked before.
+        mart = Pipeline(spark, folder, market).mart.checkpoint(eager=True)
+        check(mart)
+        replace_partition(mart, path, "market", name)
+    stored = spark.read.schema(MARKET_MART_SCHEMA).parquet(path)
+    return stored.select("market", *[c for c in stored.columns if c != "market"])
+
+
 def barrio_series(spark: SparkSession, mart_path: str, barrio_id: str) -> DataFrame:
     """One neighbourhood's rows from the stored mart, oldest quarter first.
 

@@ -63,7 +63,7 @@ class Pipeline:
         self.spark = spark
         self.folder = folder
         self.market = market
-        self.feeds = Feeds(spark, folder)
+        self.feeds = Feeds(spark, folder, market.feeds)
         self.stored_listings = False
         # Shared results are checkpointed; make sure the session names a folder.
         checkpoint_root(spark)

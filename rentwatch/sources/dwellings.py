@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentwatch.config import DEFAULT_MARKET, Market
 from rentwatch.functions import lenient_double, lenient_int
 from rentwatch.operators.joins import broadcast_if_small
+from rentwatch.sources.workbooks import named_cell, sheet_rows
 
 _FEATURES_SCHEMA = (
     "struct<features: array<struct<geometry: string, "
@@ -15,6 +16,15 @@ _FEATURES_SCHEMA = (
 )
 
 
+# Text columns of the landed workbooks, in the order the raw table carries them.
+WORKBOOK_COLUMNS = (
+    "codigo", "nivel", "nota1", "vivienda_turistica", "unidad1", "nota2", "plazas", "unidad2", "nota3",
+    "plazas_por_vivienda_turistica", "unidad3", "nota4", "porcentaje_vivienda_turistica", "unidad4",
+    "periodo", "prov", "prov_literal", "mun", "mun_literal", "plaza_por_vivienda_turistica",
+)
+# Headers that newer workbooks use for columns of the older ones.
+WORKBOOK_RENAMED = {"cudis": "codigo"}
+
 # Statistics-office workbook month abbreviations (Spanish) and their months.
 WORKBOOK_MONTHS = {"FEB": 2, "MAY": 5, "AGO": 8, "NOV": 11}
 
@@ -37,6 +47,22 @@ def workbook_period(file_name) -> F.Column:
     )
 
 
+def workbook_dwellings(files: DataFrame) -> DataFrame:
+    """Raw dwelling rows of landed workbooks (path, content): the text columns, file name and period.
+
+    The counts are on the second sheet; the first holds a title. A file whose name tells no
+    period fails the read, as its rows would belong to no partition.
+    """
+    period = F.coalesce(
+        workbook_period("path"), F.raise_error(F.concat(F.lit("no period in the name of "), "path")).cast("date")
+    )
+    return sheet_rows(files, 1).select(
+        *[named_cell(c, WORKBOOK_RENAMED) for c in WORKBOOK_COLUMNS],
+        F.col("path").alias("file_name"),
+        period.alias("_snapshot_date"),
+    )
+
+
 def stage_dwellings(raw: DataFrame) -> DataFrame:
     """One typed row per census district and period; note and blank rows skipped.
 

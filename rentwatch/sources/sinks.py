@@ -87,6 +87,19 @@ def replace_partitions(
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Write ``df`` as the whole partition ``column=value``, also if it has no rows. Other partitions stay.
+
+    ``value`` names a folder, so it may only hold letters, digits, ``_`` and ``-``.
+    """
+    if not re.fullmatch(r"[\w-]+", value):
+        raise ValueError(f"{value!r} cannot name a partition; use letters, digits, _ and -")
+    if df.isEmpty():
+        df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    else:
+        replace_partitions(df.withColumn(column, F.lit(value)), path, [column])
+
+
 def replace_files(rows: DataFrame, files: DataFrame, path: str, date: str = "snapshot_date") -> None:
     """Replace what a table partitioned by ``date`` holds of ``files`` (path) by ``rows``, which carry their ``path``.
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,15 @@ FEEDS = (
 )
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw feed table from ``folder``; ``mergeSchema`` admits drifting columns."""
-    path = os.path.join(folder, f"{name}.parquet")
+# Feeds that a market may lack, and the columns of their empty tables.
+OPTIONAL_FEEDS = {
+    "rent_cubes": "file_name string, stat_id string, _snapshot_date date, _loaded_at timestamp, payload string",
+}
+
+
+def read_feed(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
+    """Read one raw feed table from ``folder``, or from ``path``; ``mergeSchema`` admits drifting columns."""
+    path = path or os.path.join(folder, f"{name}.parquet")
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
@@ -48,14 +55,21 @@ def read_reference_csv(spark: SparkSession, path: str, schema: str) -> DataFrame
 
 @dataclass(frozen=True)
 class Feeds:
-    """The raw feeds of one market, read lazily from a folder."""
+    """The raw feeds of one market, read lazily from a folder.
+
+    ``paths`` names tables kept elsewhere; a feed whose path is None has no rows.
+    """
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str | None] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:
-            return read_feed(self.spark, self.folder, name)
+            path = self.paths.get(name, "")
+            if path is None:
+                return self.spark.createDataFrame([], OPTIONAL_FEEDS[name])
+            return read_feed(self.spark, self.folder, name, path)
         raise AttributeError(name)
 
 
