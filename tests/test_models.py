@@ -275,3 +275,14 @@ def test_raw_load_audit_counts_rows_of_earlier_loads(spark):
         ("cubes", D1, "s"): (1, 1, 0, None),
         ("cubes", D1, "t"): (1, 1, 0, None),
     }
+
+
+def test_raw_load_audit_compares_only_rows_of_partitions_loaded_again(spark, monkeypatch):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [("again", D1, early), ("again", D1, late), ("once", D2, early), ("once", D2, early)]
+    raw = spark.createDataFrame(rows, "a string, _snapshot_date date, _loaded_at timestamp")
+    digest = F.md5
+    fails = lambda c: F.when(c.contains("once"), F.raise_error(F.lit("compared")).cast("string")).otherwise(digest(c))
+    monkeypatch.setattr(F, "md5", fails)
+    got = {r.snapshot_date: (r.filas, r.cargas, r.filas_repetidas) for r in Q.raw_load_audit({"feed": raw}).collect()}
+    assert got == {D1: (2, 2, 1), D2: (2, 1, 0)}
