@@ -16,6 +16,7 @@ from rentwatch.functions.casts import (
     strict_date,
     strict_long,
 )
+from rentwatch.functions.days import day_bit, day_block
 from rentwatch.functions.domain import (
     compliance_category,
     date_parts,
@@ -34,6 +35,8 @@ from rentwatch.functions.names import name_key, name_pattern
 __all__ = [
     "compliance_category",
     "date_parts",
+    "day_bit",
+    "day_block",
     "format_measure",
     "great_circle_m",
     "growth_pct",
