@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwatch.config import CAT_NONEXISTENT, CAT_SEASONAL, DEFAULT_MARKET, PATTERNS, Market
+from rentwatch.functions import day_bit, day_block
 from rentwatch.operators.analytics import licence_patterns, neighbouring_dates, rank_correlation
 from rentwatch.operators.geo import wkt_polygons
 from rentwatch.operators.joins import broadcast_if_small
@@ -74,24 +75,29 @@ def registry_growth_by_case_year(staged: DataFrame) -> DataFrame:
 def calendar_night_changes(calendar: DataFrame, facts: DataFrame) -> DataFrame:
     """Per neighbourhood and scrape: nights of the scrape before that were closed or reopened since.
 
-    A night is open if any of its calendar rows is available. Repeated rows are reduced
-    before the shuffle, and nights to one row per listing before the join with ``facts``.
+    A night is open if any of its calendar rows is available. Nights are packed 64 to a
+    row before the shuffle, so scrapes are compared by block, not night by night.
     """
-    nights = calendar.groupBy("listing_id", "calendar_date", "snapshot_date").agg(
-        F.max(F.coalesce("is_available", F.lit(False))).alias("open")
+    night = day_bit("calendar_date")
+    nights = calendar.groupBy("listing_id", "snapshot_date", day_block("calendar_date").alias("_block")).agg(
+        F.bit_or(night).alias("found"), F.bit_or(F.when(F.col("is_available"), night).otherwise(0)).alias("open")
     )
-    own = Window.partitionBy("listing_id", "calendar_date").orderBy("snapshot_date")
+    own = Window.partitionBy("listing_id", "_block").orderBy("snapshot_date")
+    both, was_open = F.col("both"), F.col("was_open")
     pairs = (
-        nights.withColumn("_last", F.lag("snapshot_date").over(own))
-        .withColumn("was_open", F.lag("open").over(own))
+        nights.withColumns({f"_last_{c}": F.lag(c).over(own) for c in ("snapshot_date", "found", "open")})
         .join(neighbouring_dates(calendar), "snapshot_date")
-        .where(F.col("_last") == F.col("_before"))
+        .where(F.col("_last_snapshot_date") == F.col("_before"))
+        .withColumn("both", F.col("found").bitwiseAND(F.col("_last_found")))
+        .withColumn("was_open", both.bitwiseAND(F.col("_last_open")))
+        .where(both != 0)
     )
+    closed = F.bitwise_not("open")
     per_listing = pairs.groupBy("listing_id", "snapshot_date").agg(
-        F.count("*").alias("noches"),
-        F.count_if("was_open").alias("abiertas"),
-        F.count_if(F.col("was_open") & ~F.col("open")).alias("cerradas"),
-        F.count_if(~F.col("was_open") & F.col("open")).alias("reabiertas"),
+        F.sum(F.bit_count(both)).alias("noches"),
+        F.sum(F.bit_count(was_open)).alias("abiertas"),
+        F.sum(F.bit_count(was_open.bitwiseAND(closed))).alias("cerradas"),
+        F.sum(F.bit_count(both.bitwiseAND(F.bitwise_not("was_open")).bitwiseAND(F.col("open")))).alias("reabiertas"),
     )
     placed = per_listing.join(
         facts.select("listing_id", "snapshot_date", "barrio_id"), ["listing_id", "snapshot_date"], "left"

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from rentwatch.operators import quality as Q
+from rentwatch.operators import study as ST
 from rentwatch.sources import sinks
 
 CALENDAR = "listing_id bigint, calendar_date date, snapshot_date date, is_available boolean"
@@ -38,3 +39,16 @@ def test_grain_of_days_counts_only_blocks_with_repeats(spark, monkeypatch):
     found = Q.check_grain({"calendar": spark.createDataFrame(rows, CALENDAR)}, [("calendar", keys)]).first()
     assert found.failures == 4  # two days of listing 2, the missing day, the missing listing
     assert counted == [8 + 2 + 2]
+
+
+def test_night_changes_shuffle_no_single_nights(spark, capsys):
+    calendar = spark.createDataFrame(
+        nights(1, FIRST, range(150), {0, 63, 64, 149}) + nights(1, SECOND, range(60, 200), {63, 70})
+        + nights(1, SECOND, [64], {64}) + nights(2, SECOND, range(9)), CALENDAR,
+    )
+    facts = spark.createDataFrame([(1, SECOND, "raval")], "listing_id bigint, snapshot_date date, barrio_id string")
+    changes = ST.calendar_night_changes(calendar, facts)
+    assert [tuple(r) for r in changes.collect()] == [(SECOND, "raval", 90, 3, 1, 1, 100 / 3)]
+    changes.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("calendar_date" in line for line in shuffles)
