@@ -1,11 +1,13 @@
 """Tables with a row per day: loads and checks that must not sort or shuffle every day of every listing."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
 
 from rentwatch.operators import quality as Q
 from rentwatch.operators import study as ST
+from rentwatch.plans import jobs
 from rentwatch.sources import sinks
 
 CALENDAR = "listing_id bigint, calendar_date date, snapshot_date date, is_available boolean"
@@ -52,3 +54,16 @@ def test_night_changes_shuffle_no_single_nights(spark, capsys):
     changes.explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("calendar_date" in line for line in shuffles)
+
+
+def test_landed_scrapes_load_in_one_write(spark, tmp_path, monkeypatch):
+    for day, text in {"2026-01-01": "id,price\n1,$1.00\n2,\n", "2026-04-01": "id\n1\n"}.items():
+        os.makedirs(tmp_path / "landed" / day)
+        (tmp_path / "landed" / day / "a.csv").write_text(text)
+    writes, replace = [], jobs.replace_partitions
+    monkeypatch.setattr(jobs, "replace_partitions", lambda *args: writes.append(args[1]) or replace(*args))
+    rows = jobs.load_landed(spark, str(tmp_path / "landed"), str(tmp_path / "table"), ("id", "price")).collect()
+    assert sorted((str(r[2]), r[0], r[1]) for r in rows) == [
+        ("2026-01-01", "1", "$1.00"), ("2026-01-01", "2", ""), ("2026-04-01", "1", None),
+    ]
+    assert len(writes) == 1 and len({r["_loaded_at"] for r in rows}) == 1
