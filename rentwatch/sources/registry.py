@@ -175,7 +175,8 @@ def catalogue(lines: DataFrame) -> DataFrame:
         _rename(head).alias("_header"), glued.alias("glued"), "_first",
     )
     # Modal cell count of the first 500 data lines (the glued row is the first).
-    data = data_lines(lines, headers.select("path", "delimiter", "glued"))
+    sample = lines.where(F.col("line_no") <= _MODE_SAMPLE)
+    data = data_lines(sample, headers.select("path", "delimiter", "glued"))
     widths = (
         data.where(F.col("line_no") <= _MODE_SAMPLE - 1)
         .select("path", F.size("cells").alias("w"))
@@ -298,9 +299,9 @@ def repair_lines(data: DataFrame, cat: DataFrame, market: Market = DEFAULT_MARKE
         _trimmed(F.split(line, "[,;]", -1)),
         F.when((extra > 0) & (nb > 0), _trimmed(rejoined)),
     ]
-    chosen = F.lit(None).cast("array<string>")
-    for cand in reversed(candidates):
-        chosen = F.when(F.coalesce(_valid(h, cand, market), F.lit(False)), cand).otherwise(chosen)
+    # The check is written once and applied to each candidate. Spelt out per candidate it
+    # makes the generated code so long that the JVM only interprets it.
+    chosen = F.get(F.filter(F.array(*candidates), lambda c: F.coalesce(_valid(h, c, market), F.lit(False))), 0)
     exact = F.size(row) == F.size(h)
     return df.select(
         "path",
@@ -318,8 +319,7 @@ def registry_rows(repaired: DataFrame) -> DataFrame:
     h, cells = F.col("header"), F.col("cells")
     cols = []
     for name in REGISTRY_COLUMNS:
-        pos = F.array_position(h, name).cast("int")
-        cols.append(F.when(pos > 0, F.element_at(cells, pos)).alias(name))
+        cols.append(F.get(cells, (F.array_position(h, name) - 1).cast("int")).alias(name))
     return ok.select("path", "snapshot_date", *cols)
 
 
@@ -329,11 +329,12 @@ def load_registry(files: DataFrame, market: Market = DEFAULT_MARKET) -> tuple[Da
     Decoded lines are read three times (header, modal width, repair), so they
     are checkpointed once to the session's checkpoint directory: the Python
     decoding runs once per file and the lineage is cut before the repair.
+    Lines are dealt evenly over tasks first, as the register has few and large files.
     """
-    lines = decode_files(files).checkpoint(eager=True)
+    lines = decode_files(files).repartition("path", "line_no").checkpoint(eager=True)
     # One row per file, read by the data-line split and by the repair.
     cat = catalogue(lines).checkpoint(eager=True)
-    data = data_lines(lines, cat.select("path", "delimiter", "glued"))
+    data = data_lines(lines, broadcast_if_small(cat.select("path", "delimiter", "glued")))
     return cat, repair_lines(data, cat, market)
 
 

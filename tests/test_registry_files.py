@@ -1,10 +1,13 @@
 """Register files written by hand, one per way in which landed files go wrong, and the rows they should give."""
 
 import datetime as dt
+import hashlib
 import io
+import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentwatch.sources import registry as R
 
@@ -95,3 +98,22 @@ def test_latin_1_and_a_very_long_quoted_cell(spark):
     text = f'{HEAD}\n1,"{long}",,,,\n2,Gràcia,,,,\n'
     rows = R.registry_rows(read(spark, {"2024_1T.csv": text.encode("latin-1")})).orderBy("N_EXPEDIENT").collect()
     assert [r["NOM_BARRI"] for r in rows] == [long.replace('""', '"'), "Gràcia"]
+
+
+def test_lines_of_a_large_file_are_repaired_side_by_side(spark):
+    # Made-up names that do not compress, so that the file is large also when shuffled.
+    names = (hashlib.shake_256(str(i).encode()).hexdigest(500) for i in range(8_000))
+    text = "\n".join([HEAD, *(f"{i},{name},,,," for i, name in enumerate(names))])
+    rows = R.registry_rows(read(spark, {"2024_1T.csv": text.encode()}))
+    tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 8_000
+    assert max(t["count"] for t in tasks) < 6_000
+
+
+def test_the_repair_is_compiled(spark, capsys):
+    rows = R.registry_rows(read(spark, {"2024_1T.csv": f"{HEAD}\n1,Sants,,,,\n".encode()}))
+    assert len(rows.collect()) == 1
+    rows.explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets longer methods, which takes many times as long for each line.
+    assert 0 < max(sizes) < 8_000
